@@ -344,3 +344,59 @@ def supplied_tokens(ops: DataFrame, token_map: DataFrame, key: bytes) -> DataFra
     return j.select("request_index", "token_mode",
                     F.when(F.col("error").isNull() & fcol("email").isNotNull(), email_token).alias("email_token"),
                     "error")
+
+
+# --- ingest ---------------------------------------------------------------------------------
+
+def ingest(ops: DataFrame, persons: DataFrame) -> DataFrame:
+    """Land POST requests: validate, then insert or upsert on e-mail.
+
+    A request fails on an empty field, an over-long e-mail, a bad birth date,
+    or a token given while the token mode is NULL or DISABLE.  Valid upserts
+    of one e-mail share one record: the existing record with that e-mail if
+    there is one, else one new record.  Every other valid request creates a
+    record.  Report: request_index, record_id, error.
+    """
+    posts = persons_posts(ops)
+    any_token = F.lit(False)
+    for f in TOKEN_FIELDS:
+        any_token = any_token | F.col(f"tokens_{f}").isNotNull()
+    mode_off = F.col("token_mode").isNull() | (F.col("token_mode") == "DISABLE")
+    error = F.coalesce(first_violation(posts), F.when(mode_off & any_token, F.lit("tokens not allowed")))
+    posts = posts.withColumn("error", error)
+    ok = F.col("error").isNull()
+    is_upsert = ok & (F.col("upsert") == "email") & fcol("email").isNotNull()
+    groups = (posts.filter(is_upsert).groupBy(fcol("email").alias("_ge"))
+              .agg(F.min("request_index").alias("_gfirst")))
+    existing = (persons.filter(F.col("email").isNotNull())
+                .groupBy(F.col("email").alias("_ge")).agg(F.min("record_id").alias("_existing")))
+    gid = groups.join(existing, "_ge", "left").select(
+        "_ge", F.coalesce("_existing", new_record_id("persons", F.col("_gfirst"))).alias("_gid"))
+    j = posts.join(gid, is_upsert & (fcol("email") == F.col("_ge")), "left")
+    rid = (F.when(~ok, F.lit(None))
+           .when(F.col("_gid").isNotNull(), F.col("_gid"))
+           .otherwise(new_record_id("persons", F.col("request_index"))))
+    return j.select("request_index", rid.alias("record_id"), "error")
+
+
+def ingest_state(ops: DataFrame, persons: DataFrame, report: DataFrame) -> DataFrame:
+    """The next persons table after an ingest: upserted records take the
+    latest non-NULL value per field, new records their request's values."""
+    ok = report.filter(F.col("error").isNull()).select("request_index", "record_id")
+    body = persons_posts(ops).join(ok, "request_index")
+    agg = body.groupBy("record_id").agg(
+        *[_latest_non_null(f).alias(f"_n_{f}") for f in FIELDS],
+        F.max(F.struct("request_index", "received_at"))["received_at"].alias("_at"))
+    old = persons.select("record_id", *[F.col(f).alias(f"_o_{f}") for f in FIELDS], "created_at",
+                         "email_token", "ssn_token", "card_number_token")
+    j = agg.join(old, "record_id", "left")
+    cols = []
+    for f in FIELDS:
+        new = F.col(f"_n_{f}")
+        if f == "date_of_birth":
+            new = F.when(valid_date(new), F.try_to_date(new, "yyyy-MM-dd"))
+        cols.append(F.coalesce(new, F.col(f"_o_{f}")).alias(f))
+    changed = j.select("record_id", *cols, F.coalesce("created_at", "_at").alias("created_at"),
+                       F.col("_at").alias("updated_at"))
+    keep = persons.join(changed.select("record_id"), "record_id", "left_anti")
+    return keep.unionByName(changed, allowMissingColumns=True)

@@ -135,3 +135,40 @@ def vault_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons table after folding the change log in request order."""
     state, _ = C.apply_changes(_ops(spark, data_dir), _persons(spark, data_dir))
     return state
+
+
+def vault_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POST requests landed: validated, inserted or upserted on e-mail."""
+    return R.ingest(_ops(spark, data_dir), _persons(spark, data_dir))
+
+
+#: Declared schema of the request log; reading with it fails fast on drift.
+RECORD_OPS_SCHEMA = (
+    "request_index bigint, batch_id string, table_name string, method string, record_id string, "
+    "upsert string, token_mode string, continue_on_error boolean, redaction string, "
+    "fields_name string, fields_email string, fields_phone_number string, fields_ssn string, "
+    "fields_card_number string, fields_card_expiry string, fields_date_of_birth string, "
+    "fields_country string, fields_counter bigint, fields_profile string, tokens_name string, "
+    "tokens_email string, tokens_ssn string, tokens_card_number string, received_at timestamp_ntz")
+
+
+def vault_ingest_batch_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The ingest job: read the request log with its declared schema, write
+    the next persons table, new tokens and a quarantine of failed requests."""
+    ops = spark.read.schema(RECORD_OPS_SCHEMA).parquet(os.path.join(data_dir, "record_ops.parquet"))
+    persons = _persons(spark, data_dir)
+    report = R.ingest(ops, persons).persist()
+    state = R.ingest_state(ops, persons, report)
+    state = R.with_tokens(state.drop("email_token", "ssn_token", "card_number_token"), persons,
+                          token_key(spark), value_prefix="")
+    state = state.persist()
+    known = read_table(spark, data_dir, "token_map").select("token")
+    new_tokens = state.select(F.explode(F.array(*[
+        F.struct(F.col(f"{f}_token").alias("token"), F.lit(f).alias("column_group"), F.col(f).alias("value"))
+        for f in ("email", "ssn", "card_number")])).alias("t")).select("t.*") \
+        .filter(F.col("token").isNotNull()).join(known, "token", "left_anti").distinct()
+    new_tokens.write.mode("overwrite").parquet(os.path.join(out_dir, "token_map_additions"))
+    state.write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
+    report.filter(F.col("error").isNotNull()).join(R.dedupe(ops), "request_index") \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    return report
