@@ -125,7 +125,7 @@ def detokenize_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     known = read_table(spark, data_dir, "token_map").select(F.col("token").alias("_t")).distinct()
     j = req.join(known, req["token"] == known["_t"], "left")
     unknown = F.col("_t").isNull()
-    strict = F.col("continue_on_error") == F.lit(False)
+    strict = F.coalesce(F.col("continue_on_error") == F.lit(False), F.lit(False))
     calls = j.groupBy("caller", F.to_date("requested_at").alias("day")).agg(
         F.count("*").alias("requests"),
         F.count(F.when(unknown, 1)).alias("unknown"),
