@@ -43,34 +43,34 @@ def hmac_bytes(key: bytes, message: Column) -> Column:
 
 
 def message(*parts: Column | str) -> Column:
-    """Length-prefixed concatenation ``len:part|len:part...`` of string parts."""
-    cols = []
-    for p in parts:
+    """Length-prefixed concatenation ``len:part|len:part...`` of string parts;
+    NULL if any part is NULL."""
+    pieces = []
+    for i, p in enumerate(parts):
         c = F.lit(p) if isinstance(p, str) else p.cast("string")
-        cols.append(F.concat(F.length(c).cast("string"), F.lit(":"), c))
-    return F.concat_ws("|", *cols)
+        if i:
+            pieces.append(F.lit("|"))
+        pieces += [F.length(c).cast("string"), F.lit(":"), c]
+    return F.concat(*pieces)
 
 
 def digest(key: bytes, *parts: Column | str) -> Column:
-    """Keyed hex digest of several parts; NULL if any part is NULL."""
-    cols = [F.lit(p) if isinstance(p, str) else p for p in parts]
-    any_null = None
-    for c in cols:
-        cond = c.isNull()
-        any_null = cond if any_null is None else (any_null | cond)
-    return F.when(any_null, F.lit(None)).otherwise(hmac_hex(key, message(*cols)))
+    """Keyed hex digest of several parts; NULL if any part is NULL.
+
+    Every step propagates NULL on its own, with no conditional around the
+    hash, so Catalyst computes the digest once per row even when a token
+    shape reads it several times (common subexpressions are only shared
+    outside conditional branches).
+    """
+    return hmac_hex(key, message(*parts))
 
 
 def uuid_shape(hex_digest: Column) -> Column:
     """Format 32 hex digits as ``8-4-4-4-12``."""
-    return F.when(hex_digest.isNull(), None).otherwise(F.concat_ws(
-        "-",
-        F.substring(hex_digest, 1, 8),
-        F.substring(hex_digest, 9, 4),
-        F.substring(hex_digest, 13, 4),
-        F.substring(hex_digest, 17, 4),
-        F.substring(hex_digest, 21, 12),
-    ))
+    h = hex_digest
+    return F.concat(F.substring(h, 1, 8), F.lit("-"), F.substring(h, 9, 4), F.lit("-"),
+                    F.substring(h, 13, 4), F.lit("-"), F.substring(h, 17, 4), F.lit("-"),
+                    F.substring(h, 21, 12))
 
 
 def card_shape(hex_digest: Column) -> Column:
@@ -81,9 +81,8 @@ def card_shape(hex_digest: Column) -> Column:
     n = F.pmod(F.conv(F.substring(hex_digest, 1, 15), 16, 10).cast("long"),
                F.lit(10 ** 16))
     d = F.lpad(n.cast("string"), 16, "0")
-    return F.when(hex_digest.isNull(), None).otherwise(
-        F.concat_ws("-", F.substring(d, 1, 4), F.substring(d, 5, 4),
-                    F.substring(d, 9, 4), F.substring(d, 13, 4)))
+    return F.concat(F.substring(d, 1, 4), F.lit("-"), F.substring(d, 5, 4), F.lit("-"),
+                    F.substring(d, 9, 4), F.lit("-"), F.substring(d, 13, 4))
 
 
 def email_shape(hex_digest: Column) -> Column:
@@ -110,7 +109,7 @@ def shaped(hex_digest: Column, shape: str) -> Column:
         fn = SHAPES[shape]
     except KeyError:
         raise ValueError(f"unknown token shape {shape!r}") from None
-    return F.when(hex_digest.isNull(), F.lit(None)).otherwise(fn(hex_digest))
+    return fn(hex_digest)
 
 
 # --- plain-Python counterparts, for verifying tokens outside Spark ----------

@@ -99,6 +99,14 @@ def pattern_for(types=DEFAULT_TYPES) -> str:
     return f"{ASCII_BEFORE}(?:{body}){ASCII_AFTER}"
 
 
+#: Characters every match of a type must contain somewhere; a text without
+#: any of them cannot hold a span, so the full expression is skipped for it.
+ANCHORS = {"email_address": "@", "ssn": "[0-9]", "credit_card": "[0-9]", "ip_address": "[0-9]"}
+
+# Sentinels (private-use code points) that mark matches for a one-pass split.
+_OPEN, _CLOSE = "\ue000", "\ue001"
+
+
 @dataclass(frozen=True)
 class Spans:
     """Column expressions describing the spans found in one text."""
@@ -108,10 +116,45 @@ class Spans:
 
 
 def find(text: Column, pattern: str) -> Spans:
+    """Gaps and matches as two independent expressions (two regex passes)."""
     return Spans(gaps=F.split(text, pattern, -1),
                  matches=F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
+def might_match(text: Column, types=DEFAULT_TYPES) -> Column:
+    """Cheap test that rules out texts which cannot hold a span."""
+    cond = F.lit(False)
+    for a in sorted({ANCHORS[t] for t in validate_types(types)}):
+        cond = cond | (F.instr(text, a) > 0 if len(a) == 1 else text.rlike(a))
+    return cond
+
+
+def with_spans(df, text_col: str, pattern: str, types=DEFAULT_TYPES, gaps: str = "_gaps",
+               matches: str = "_matches"):
+    """Add gap and match arrays for ``text_col`` with one pass of the pattern.
+
+    Each match is wrapped in sentinels by one ``regexp_replace``; splitting on
+    the sentinels gives gaps and matches alternately.  Texts that cannot hold
+    a span (no anchor character) skip the pattern entirely, and the rare text
+    that already holds a sentinel falls back to two passes.
+    """
+    text = F.col(text_col)
+    clean = (F.instr(text, _OPEN) == 0) & (F.instr(text, _CLOSE) == 0)
+    marked = F.regexp_replace(text, pattern, _OPEN + "$0" + _CLOSE)
+    pieces = (F.when(text.isNull(), None)
+              .when(~might_match(text, types), F.array(text))
+              .when(clean, F.split(marked, f"[{_OPEN}{_CLOSE}]", -1)))
+    out = df.withColumn("_pieces", pieces)
+    two = find(text, pattern)
+    out = out.withColumns({
+        gaps: F.when(F.col("_pieces").isNotNull(), F.filter("_pieces", lambda x, i: i % 2 == 0))
+        .otherwise(two.gaps),
+        matches: F.when(F.col("_pieces").isNotNull(), F.filter("_pieces", lambda x, i: i % 2 == 1))
+        .otherwise(two.matches),
+    })
+    return out.drop("_pieces")
+
+
 def starts_of(gaps: Column, items: Column) -> Column:
     """Start offset of every item when ``gaps[0] item[0] gaps[1] item[1] ...``
     are concatenated: a running sum of code-point lengths."""
@@ -134,12 +177,11 @@ def splice(gaps: Column, replacements: Column) -> Column:
     return F.array_join(F.zip_with(gaps, reps, lambda g, r: F.concat(g, r)), "")
 
 
-def span_structs(text: Column, pattern: str, types=DEFAULT_TYPES) -> Column:
+def span_structs(gaps: Column, matches: Column, types=DEFAULT_TYPES) -> Column:
     """array<struct<entity, value, start_index, end_index>> of the spans."""
-    sp = find(text, pattern)
-    starts = starts_of(sp.gaps, sp.matches)
+    starts = starts_of(gaps, matches)
     return F.zip_with(
-        sp.matches, starts,
+        matches, starts,
         lambda m, s: F.struct(
             _classify(m, types).alias("entity"),
             m.alias("value"),

@@ -78,9 +78,7 @@ def annotate(df: DataFrame, text_col: str, opts: DeidOptions) -> DataFrame:
     ``_kinds`` is ``plain``, ``restricted`` or the format applied to a span.
     """
     pattern = E.pattern_for(opts.types)
-    text = F.col(text_col)
-    sp = E.find(text, pattern)
-    out = df.withColumns({"_gaps": sp.gaps, "_matches": sp.matches})
+    out = E.with_spans(df, text_col, pattern, opts.types)
     out = out.withColumn("_types", E.labels(F.col("_matches"), opts.types))
 
     def kind(m, t):
@@ -175,7 +173,8 @@ def detect(df: DataFrame, key_col: str, text_col: str, types=E.DEFAULT_TYPES) ->
     text gives one row with NULL entity and error ``blank text``."""
     pattern = E.pattern_for(types)
     blank = E.is_blank(F.col(text_col))
-    spans = E.span_structs(F.col(text_col), pattern, types)
+    df = E.with_spans(df.select(key_col, text_col), text_col, pattern, types)
+    spans = E.span_structs(F.col("_gaps"), F.col("_matches"), types)
     blank_row = F.array(F.struct(F.lit(None).cast("string").alias("entity"),
                                  F.lit(None).cast("string").alias("value"),
                                  F.lit(None).cast("int").alias("start_index"),

@@ -26,10 +26,8 @@ def redact_calls(segments: DataFrame, types=E.DEFAULT_TYPES) -> DataFrame:
     """Each segment with spans replaced by ``[TYPE_n]``, n numbering distinct
     values of a type across the call (by segment, then offset)."""
     pattern = E.pattern_for(types)
-    seg = dedupe_segments(segments)
+    seg = E.with_spans(dedupe_segments(segments), "text", pattern, types, matches="_m")
     text = F.col("text")
-    sp = E.find(text, pattern)
-    seg = seg.withColumns({"_gaps": sp.gaps, "_m": sp.matches})
     spans = (seg.filter(text.isNotNull())
              .select("call_id", "segment", F.posexplode("_m").alias("_i", "value"))
              .withColumn("entity", E._classify(F.col("value"), types)))
@@ -73,7 +71,7 @@ def bleep_intervals(segments: DataFrame, start_pad_ms: int = 250, end_pad_ms: in
     """
     pattern = E.pattern_for(types)
     seg = dedupe_segments(segments).filter(F.col("text").isNotNull() & (F.col("end_ms") >= F.col("start_ms")))
-    hit = seg.filter(F.size(F.regexp_extract_all("text", F.lit(pattern), 0)) > 0)
+    hit = seg.filter(E.might_match(F.col("text"), types) & F.col("text").rlike(pattern))
     iv = hit.select("call_id", F.greatest(F.col("start_ms") - start_pad_ms, F.lit(0)).alias("s"),
                     (F.col("end_ms") + end_pad_ms).alias("e"))
     w = Window.partitionBy("call_id").orderBy("s", "e")

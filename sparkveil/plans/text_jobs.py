@@ -281,6 +281,8 @@ def reidentify_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip: vault-token de-identification, then re-identification with
     cards redacted, giving the notes with card spans as *REDACTED*."""
     d = _deid(spark, data_dir, T.DeidOptions(default_format=T.VAULT_TOKEN, key=token_key(spark)))
+    # the de-identified notes feed both the token map and the texts to restore
+    d = d.persist()
     tm = T.token_map_rows(d)
     back = T.reidentify_text(d.select("note_id", F.col("processed_text").alias("text")),
                              "note_id", "text", tm, T.ReidLevels(redacted=("CREDIT_CARD",)))
