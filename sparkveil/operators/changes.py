@@ -198,7 +198,7 @@ def apply_changes(ops: DataFrame, persons: DataFrame):
              .select(F.col("email").alias("_hemail"), F.col("record_id").alias("_holder"), "_from", "_to"))
 
     posts = j.filter(ok & (F.col("method") == "POST"))
-    upserts = posts.filter((F.col("upsert") == "email") & R.fcol("email").isNotNull())
+    upserts = posts.filter(F.coalesce(F.col("upsert") == "email", F.lit(False)) & R.fcol("email").isNotNull())
     a_hold = (upserts.select("_ri", R.fcol("email").alias("_e"))
               .join(holds, (F.col("_e") == F.col("_hemail")) & (F.col("_from") < F.col("_ri"))
                     & (F.col("_ri") < F.col("_to")))
@@ -208,7 +208,7 @@ def apply_changes(ops: DataFrame, persons: DataFrame):
     epoch_of = star_times.agg(F.sort_array(F.collect_list("_st")).alias("_stars"))
     posts = posts.join(a_hold, "_ri", "left").crossJoin(epoch_of).withColumn(
         "_epoch", F.size(F.filter("_stars", lambda s: s < F.col("_ri")))).drop("_stars")
-    upsert_flag = (F.col("upsert") == "email") & R.fcol("email").isNotNull()
+    upsert_flag = F.coalesce(F.col("upsert") == "email", F.lit(False)) & R.fcol("email").isNotNull()
     candidate = ~upsert_flag | F.col("_a_target").isNull()
     first_creator = (posts.filter(candidate & R.fcol("email").isNotNull())
                      .groupBy(R.fcol("email").alias("_ce"), F.col("_epoch").alias("_cep"))
