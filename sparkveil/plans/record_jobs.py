@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkveil.operators import changes as C
+from sparkveil.operators.audit import path_exists
 from sparkveil.operators import records as R
 from sparkveil.session import read_table, token_key
 
@@ -70,9 +71,13 @@ def insert_continue_on_error_job(spark: SparkSession, data_dir: str, out_dir: st
     return report
 
 
+UPSERT_REPORT = ("email", "record_id", "matched", "name", "phone_number", "ssn", "card_number", "country",
+                 "counter", "profile")
+
+
 def upsert_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts on the unique e-mail column, latest request winning per field."""
-    return R.upsert(_ops(spark, data_dir), _persons(spark, data_dir))
+    return R.upsert(_ops(spark, data_dir), _persons(spark, data_dir)).select(*UPSERT_REPORT)
 
 
 def upsert_records_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -134,6 +139,38 @@ def apply_record_batch_job(spark: SparkSession, data_dir: str, out_dir: str) ->
 def vault_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons table after folding the change log in request order."""
     state, _ = C.apply_changes(_ops(spark, data_dir), _persons(spark, data_dir))
+    return state.select("record_id", "name", "email", "phone_number", "ssn", "card_number", "country",
+                        "counter", "profile", "updated_at")
+
+
+def vault_apply_changes_job(spark: SparkSession, data_dir: str, out_dir: str,
+                            requests_per_step: int = 1_000_000) -> DataFrame:
+    """Apply the change log in steps of request indexes, committing the state
+    after each step; a rerun resumes after the last committed step.
+
+    Step ``k`` covers request indexes [k * n, (k + 1) * n).  Its state is
+    written to ``state/step=<k>`` and its failed requests to
+    ``failures/step=<k>``; the step is committed once both are written.
+    """
+    ops = _ops(spark, data_dir)
+    state = _persons(spark, data_dir).select("record_id", *R.FIELDS, "updated_at")
+    bounds = ops.agg(F.min("request_index").alias("lo"), F.max("request_index").alias("hi")).first()
+    if bounds["lo"] is None:
+        return state
+    first, last = bounds["lo"] // requests_per_step, bounds["hi"] // requests_per_step
+    for k in range(first, last + 1):
+        done = os.path.join(out_dir, "committed", f"step={k:010d}")
+        state_path = os.path.join(out_dir, "state", f"step={k:010d}")
+        if path_exists(spark, done):
+            state = spark.read.parquet(state_path)
+            continue
+        step = ops.filter((F.col("request_index") >= k * requests_per_step)
+                          & (F.col("request_index") < (k + 1) * requests_per_step))
+        nxt, failures = C.apply_changes(step, state)
+        nxt.write.mode("overwrite").parquet(state_path)
+        failures.write.mode("overwrite").parquet(os.path.join(out_dir, "failures", f"step={k:010d}"))
+        spark.createDataFrame([(k,)], "step long").write.mode("overwrite").json(done)
+        state = spark.read.parquet(state_path)
     return state
 
 

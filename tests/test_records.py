@@ -87,3 +87,13 @@ def test_validation_codes(spark, sf001):
     codes = {c for r in v.collect() for c in r.errors}
     assert {"duplicate:email", "unknown:record_id", "too_long:email", "bad_date:date_of_birth"} <= codes
     assert any(c.startswith("empty:") for c in codes)
+
+
+def test_stepwise_change_log_resumes(spark, sf001, tmp_out):
+    from sparkveil.plans import record_jobs
+    one = record_jobs.vault_apply_changes(spark, sf001)
+    stepped = record_jobs.vault_apply_changes_job(spark, sf001, tmp_out, requests_per_step=700)
+    cols = one.columns
+    assert sorted(stepped.select(*cols).collect()) == sorted(one.collect())
+    again = record_jobs.vault_apply_changes_job(spark, sf001, tmp_out, requests_per_step=700)
+    assert sorted(again.select(*cols).collect()) == sorted(one.collect())
