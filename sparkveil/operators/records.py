@@ -33,8 +33,9 @@ def fcol(name: str) -> Column:
 
 
 def dedupe(ops: DataFrame) -> DataFrame:
-    """Resent requests are identical; keep one row per request index."""
-    return ops.dropDuplicates(["request_index"])
+    """Resent requests are identical copies, so whole-row de-duplication keeps
+    one row per request index (a hash aggregate, no sort)."""
+    return ops.dropDuplicates()
 
 
 def valid_date(s: Column) -> Column:
@@ -356,6 +357,9 @@ def ingest(ops: DataFrame, persons: DataFrame) -> DataFrame:
     of one e-mail share one record: the existing record with that e-mail if
     there is one, else one new record.  Every other valid request creates a
     record.  Report: request_index, record_id, error.
+
+    An upsert whose e-mail matches no stored record but a valid plain insert
+    updates the record that insert creates (the earliest one).
     """
     posts = persons_posts(ops)
     any_token = F.lit(False)
@@ -365,13 +369,16 @@ def ingest(ops: DataFrame, persons: DataFrame) -> DataFrame:
     error = F.coalesce(first_violation(posts), F.when(mode_off & any_token, F.lit("tokens not allowed")))
     posts = posts.withColumn("error", error)
     ok = F.col("error").isNull()
-    is_upsert = ok & (F.col("upsert") == "email") & fcol("email").isNotNull()
+    is_upsert = ok & F.coalesce(F.col("upsert") == "email", F.lit(False)) & fcol("email").isNotNull()
     groups = (posts.filter(is_upsert).groupBy(fcol("email").alias("_ge"))
               .agg(F.min("request_index").alias("_gfirst")))
     existing = (persons.filter(F.col("email").isNotNull())
                 .groupBy(F.col("email").alias("_ge")).agg(F.min("record_id").alias("_existing")))
-    gid = groups.join(existing, "_ge", "left").select(
-        "_ge", F.coalesce("_existing", new_record_id("persons", F.col("_gfirst"))).alias("_gid"))
+    # a plain insert of the same e-mail creates the record the upserts then update
+    plain = (posts.filter(ok & ~F.coalesce(F.col("upsert") == "email", F.lit(False)) & fcol("email").isNotNull())
+             .groupBy(fcol("email").alias("_ge")).agg(F.min("request_index").alias("_plain")))
+    gid = groups.join(existing, "_ge", "left").join(plain, "_ge", "left").select(
+        "_ge", F.coalesce("_existing", new_record_id("persons", F.coalesce("_plain", "_gfirst"))).alias("_gid"))
     j = posts.join(gid, is_upsert & (fcol("email") == F.col("_ge")), "left")
     rid = (F.when(~ok, F.lit(None))
            .when(F.col("_gid").isNotNull(), F.col("_gid"))

@@ -154,8 +154,9 @@ def detokenize(requests: DataFrame, token_map: DataFrame, token_col: str = "toke
     The requests are left-joined to the distinct map on the token; a very hot
     token is split by adaptive skew-join handling.
     """
+    # repeated map rows are identical copies (one value per token)
     tm = (token_map.select(F.col("token").alias("_tok"), "column_group", "value", "value_type")
-          .dropDuplicates(["_tok"]))
+          .dropDuplicates())
     j = requests.join(tm, F.col(token_col) == F.col("_tok"), "left")
     lvl = F.lit(fixed_level) if fixed_level else normalize_level(F.col(level_col))
     lvl = F.when(lvl == M.DEFAULT, group_default_level(F.col("column_group"))).otherwise(lvl)

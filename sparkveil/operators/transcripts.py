@@ -18,8 +18,8 @@ from sparkveil.functions import entities as E
 
 
 def dedupe_segments(segments: DataFrame) -> DataFrame:
-    """Repeated segments are identical: one row per (call_id, segment)."""
-    return segments.dropDuplicates(["call_id", "segment"])
+    """Repeated segments are identical copies: one row per (call_id, segment)."""
+    return segments.dropDuplicates()
 
 
 def redact_calls(segments: DataFrame, types=E.DEFAULT_TYPES) -> DataFrame:
