@@ -57,19 +57,21 @@ def token_key(spark: SparkSession) -> bytes:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is
-    unset (tests, a laptop) a fresh local folder is made and registered.
+    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
+    cluster names one.  Only when neither is set (tests, a laptop) a fresh
+    local folder is made and registered as the checkpoint folder.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf
+    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
+        spark.conf.get("spark.checkpoint.dir", None)
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
+    if conf:
+        spark.sparkContext.setCheckpointDir(conf)
+        return conf
     path = tempfile.mkdtemp(prefix="sparkveil-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -24,10 +24,9 @@ def data_root() -> str:
 def spark():
     s = build_session(master="local[8]", shuffle_partitions=8, app_name="sparkveil-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="sparkveil-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+    if not s.sparkContext._jsc.sc().getCheckpointDir().isDefined() and \
+            not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkveil-test-ckpt-"))
     yield s
 
 
