@@ -68,9 +68,11 @@ def audit_actor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = (ev.select("actor", "day", F.explode("resource_ids").alias("rid"))
                .filter(F.col("rid").isNotNull()).distinct()
                .groupBy("actor", "day").agg(F.count("*").alias("resources")))
-    return (counts.join(touched, ["actor", "day"], "left")
-            .select("actor", "day", "events", "detokenize", "errors",
-                    F.coalesce("resources", F.lit(0)).alias("resources")))
+    # the actor may be NULL (a group of its own), so the join is NULL-safe
+    t = touched.select(F.col("actor").alias("_a"), F.col("day").alias("_d"), "resources")
+    j = counts.join(t, counts["actor"].eqNullSafe(t["_a"]) & (counts["day"] == t["_d"]), "left")
+    return j.select("actor", "day", "events", "detokenize", "errors",
+                    F.coalesce("resources", F.lit(0)).alias("resources"))
 
 
 def audit_distinct_records_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ def audit_distinct_records_approx(spark: SparkSession, data_dir: str) -> DataFra
     vaults = log.select(F.col("request_vault_id").alias("vault_id")).distinct()
     est = (log.select(F.col("request_vault_id").alias("vault_id"), F.explode("resource_ids").alias("rid"))
            .groupBy("vault_id").agg(F.approx_count_distinct("rid", 0.01).alias("est_distinct")))
-    return vaults.join(est, "vault_id", "left").select(
+    e = est.select(F.col("vault_id").alias("_v"), "est_distinct")
+    return vaults.join(e, vaults["vault_id"].eqNullSafe(e["_v"]), "left").select(
         "vault_id", F.coalesce("est_distinct", F.lit(0)).cast("long").alias("est_distinct"))
 
 
