@@ -175,3 +175,18 @@ def detokenize(requests: DataFrame, token_map: DataFrame, token_col: str = "toke
         F.when(ok, shown).alias("value"),
         F.when(ok, F.col("value_type")).alias("value_type"),
         error.alias("error"))
+
+
+
+def token_join_condition(left: DataFrame, right: DataFrame, left_token: str, right_token: str):
+    """NULL-safe equality of two token columns, for joins on tokens.
+
+    A plain equi-join makes Catalyst infer ``token IS NOT NULL`` filters on
+    the sides that cannot keep unmatched rows; such a filter sits below the
+    projection that computes the token, so the keyed hash would run twice per
+    row.  Callers instead drop rows whose *raw value* is NULL on those sides
+    (a cheap filter that reaches the Parquet scan; a token is NULL exactly
+    when its value is) and join with this NULL-safe condition, for which no
+    filter is inferred.  The result equals the plain equi-join's.
+    """
+    return left[left_token].eqNullSafe(right[right_token])

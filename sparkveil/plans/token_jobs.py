@@ -232,8 +232,10 @@ def top_customers_by_token(spark: SparkSession, data_dir: str, top: int = 10) ->
     resolved (a join with ``top`` rows), and their names are shown masked.
     """
     key = token_key(spark)
-    cust = read_table(spark, data_dir, "customer").select("c_custkey", "c_name")
-    orders = read_table(spark, data_dir, "orders").select("o_custkey", "o_totalprice")
+    cust = read_table(spark, data_dir, "customer").select("c_custkey", "c_name") \
+        .filter(F.col("c_custkey").isNotNull())
+    orders = read_table(spark, data_dir, "orders").select("o_custkey", "o_totalprice") \
+        .filter(F.col("o_custkey").isNotNull())
     ct = cust.select(
         TK.token_expr(key, F.col("c_custkey"), CUSTOMER_KEY_GROUP).alias("cust_token"),
         TK.token_expr(key, F.col("c_name"), CUSTOMER_NAME_GROUP).alias("name_token"))
@@ -243,12 +245,14 @@ def top_customers_by_token(spark: SparkSession, data_dir: str, top: int = 10) ->
     revenue = (orders.select(TK.token_expr(key, F.col("o_custkey"), CUSTOMER_KEY_GROUP).alias("cust_token"),
                              F.col("o_totalprice").cast("decimal(18,2)").alias("p"))
                .groupBy("cust_token").agg(F.sum("p").cast("decimal(18,2)").alias("revenue")))
-    ranked = (revenue.join(ct, "cust_token", "inner")
-              .orderBy(F.desc("revenue"), F.asc("cust_token")).limit(top))
+    ct = ct.withColumnRenamed("cust_token", "_ct")
+    ranked = (revenue.join(ct, TK.token_join_condition(revenue, ct, "cust_token", "_ct"), "inner")
+              .drop("_ct").orderBy(F.desc("revenue"), F.asc("cust_token")).limit(top))
     # ``ranked`` holds at most ``top`` rows, so one window partition is fine
     winners = ranked.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("cust_token"))).cast("int"))
-    named = winners.join(name_map, "name_token", "left")
+    nm = name_map.withColumnRenamed("name_token", "_nt")
+    named = winners.join(nm, TK.token_join_condition(winners, nm, "name_token", "_nt"), "left")
     return named.select("rank", "cust_token", "revenue", M.mask_name(F.col("value")).alias("masked_name"))
 
 
@@ -259,11 +263,12 @@ def _record_token(key, col):
 def token_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes joined to their subjects on record-id tokens."""
     key = token_key(spark)
-    notes = read_table(spark, data_dir, "notes").select(
+    notes = read_table(spark, data_dir, "notes").filter(F.col("record_id").isNotNull()).select(
         "note_id", _record_token(key, F.col("record_id")).alias("record_token"))
-    persons = read_table(spark, data_dir, "vault_persons").select(
-        _record_token(key, F.col("record_id")).alias("record_token"), "country")
-    return notes.join(persons, "record_token", "inner").select("note_id", "record_token", "country")
+    persons = read_table(spark, data_dir, "vault_persons").filter(F.col("record_id").isNotNull()).select(
+        _record_token(key, F.col("record_id")).alias("p_token"), "country")
+    j = notes.join(persons, TK.token_join_condition(notes, persons, "record_token", "p_token"), "inner")
+    return j.select("note_id", "record_token", "country")
 
 
 def token_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,21 +276,21 @@ def token_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     key = token_key(spark)
     cust = read_table(spark, data_dir, "customer").select(
         TK.token_expr(key, F.col("c_custkey"), CUSTOMER_KEY_GROUP).alias("cust_token"), "c_mktsegment")
-    orders = read_table(spark, data_dir, "orders").select(
-        TK.token_expr(key, F.col("o_custkey"), CUSTOMER_KEY_GROUP).alias("cust_token"),
+    orders = read_table(spark, data_dir, "orders").filter(F.col("o_custkey").isNotNull()).select(
+        TK.token_expr(key, F.col("o_custkey"), CUSTOMER_KEY_GROUP).alias("o_token"),
         "o_orderkey", "o_totalprice")
-    return cust.join(orders, "cust_token", "left").select(
+    return cust.join(orders, TK.token_join_condition(cust, orders, "cust_token", "o_token"), "left").select(
         "cust_token", "c_mktsegment", "o_orderkey", "o_totalprice")
 
 
 def token_right_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person with the notes about them, if any, on record-id tokens."""
     key = token_key(spark)
-    notes = read_table(spark, data_dir, "notes").select(
+    notes = read_table(spark, data_dir, "notes").filter(F.col("record_id").isNotNull()).select(
         "note_id", _record_token(key, F.col("record_id")).alias("n_token"))
     persons = read_table(spark, data_dir, "vault_persons").select(
         _record_token(key, F.col("record_id")).alias("record_token"))
-    return notes.join(persons, notes["n_token"] == persons["record_token"], "right") \
+    return notes.join(persons, TK.token_join_condition(notes, persons, "n_token", "record_token"), "right") \
         .select("record_token", "note_id")
 
 
