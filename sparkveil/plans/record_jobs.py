@@ -209,3 +209,19 @@ def vault_ingest_batch_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     report.filter(F.col("error").isNotNull()).join(R.dedupe(ops), "request_index") \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     return report
+
+
+def vault_change_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of the change log that failed, with their error: the failure
+    report written next to each new persons state."""
+    _, failures = C.apply_changes(_ops(spark, data_dir), _persons(spark, data_dir))
+    return failures
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POST requests the ingest job refuses, with their error and body, as
+    written to its quarantine output."""
+    ops = _ops(spark, data_dir)
+    report = R.ingest(ops, _persons(spark, data_dir)).filter(F.col("error").isNotNull())
+    return report.select("request_index", "error").join(
+        R.dedupe(ops).drop("record_id"), "request_index")

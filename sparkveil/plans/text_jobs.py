@@ -287,3 +287,12 @@ def reidentify_text(spark: SparkSession, data_dir: str) -> DataFrame:
     back = T.reidentify_text(d.select("note_id", F.col("processed_text").alias("text")),
                              "note_id", "text", tm, T.ReidLevels(redacted=("CREDIT_CARD",)))
     return back.select("note_id", "text")
+
+
+def notes_entity_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity side output of the notes job: one row per numbered label,
+    with its value and offsets in the original and processed note."""
+    d = notes_deidentify(spark, data_dir)
+    return T.entity_rows(d, "note_id").select(
+        "note_id", "entity", "value", "replacement", "start_index", "end_index",
+        "processed_start", "processed_end")
