@@ -71,19 +71,21 @@ def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
     base = (df.select(key_col, text_col)
             .filter(text.isNotNull())
             .select(key_col, runs.alias("_runs"), gaps.alias("_gaps")))
-    # seq = [r0, g1, r1, g2, ..., r_{n-1}, g_n]; candidate (i, k) = seq[2i .. 2i+2k-2]
-    seq = F.flatten(F.zip_with(F.col("_runs"), F.slice(F.col("_gaps"), 2, 1 << 30),
-                               lambda r, g: F.array(r, g)))
     starts = item_starts(F.col("_gaps"), F.col("_runs"))
-    cand = F.flatten(F.transform(
-        F.col("_runs"),
-        lambda r, i: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(max_runs), F.size(F.col("_runs")) - i)),
-            lambda k: F.struct(
-                F.array_join(F.slice(F.col("_seq"), 2 * i + 1, 2 * k - 1), "").alias("value"),
-                F.element_at(F.col("_starts"), i + 1).alias("start_index")))))
-    cand = F.filter(cand, lambda c: F.length(c["value"]) <= max_len)
-    exploded = (base.withColumns({"_seq": seq, "_starts": starts})
+    # candidate (i, k) = r_i g_{i+1} r_{i+1} ... r_{i+k-1}, built for each k from
+    # shifted slices of the run and gap arrays in one pass (no per-candidate slicing)
+    n = F.size(F.col("_runs"))
+    parts = []
+    for k in range(1, max_runs + 1):
+        cols = [F.slice(F.col("_runs"), 1, F.greatest(n - k + 1, F.lit(0))).alias("r0"),
+                F.slice(F.col("_starts"), 1, F.greatest(n - k + 1, F.lit(0))).alias("s")]
+        for j in range(1, k):
+            cols.append(F.slice(F.col("_gaps"), j + 1, F.greatest(n - k + 1, F.lit(0))).alias(f"g{j}"))
+            cols.append(F.slice(F.col("_runs"), j + 1, F.greatest(n - k + 1, F.lit(0))).alias(f"r{j}"))
+
+        parts.append(F.transform(F.arrays_zip(*cols), _candidate_builder(k)))
+    cand = F.filter(F.concat(*parts), lambda c: F.length(c["value"]) <= max_len)
+    exploded = (base.withColumn("_starts", starts)
                 .select(key_col, F.inline(cand)))
     right = t.select(F.col("term").alias("value"), "entity_type")
     hits = (exploded.join(F.broadcast(right) if small else right, "value", "inner")
@@ -93,6 +95,17 @@ def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
     return hits
 
 
+def _candidate_builder(k: int):
+    """Element function joining runs 0..k-1 and the gaps between them."""
+    def build(x):
+        pieces = [x["r0"]]
+        for j in range(1, k):
+            pieces += [x[f"g{j}"], x[f"r{j}"]]
+        value = pieces[0] if k == 1 else F.concat(*pieces)
+        return F.struct(value.alias("value"), x["s"].alias("start_index"))
+    return build
+
+
 def resolve_overlaps(spans: DataFrame, key_col: str, label_col: str = "entity") -> DataFrame:
     """Keep non-overlapping spans per key: scan in (start, longer, label) order
     and keep a span that starts at or after the end of the last kept one."""
