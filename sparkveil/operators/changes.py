@@ -166,8 +166,8 @@ def apply_changes(ops: DataFrame, persons: DataFrame):
     """
     req = _with_known(_persons_requests(ops), persons).withColumn("_ierr", _intrinsic_error())
     req = req.withColumn("_ri", F.col("request_index"))
-    req = cut_lineage(req.select("request_index", "_ri", "method", "record_id", "upsert", "_known",
-                                 "_ierr", *[R.fcol(f) for f in R.FIELDS], "received_at"))
+    req = req.select("request_index", "_ri", "method", "record_id", "upsert", "_known",
+                     "_ierr", *[R.fcol(f) for f in R.FIELDS], "received_at")
     ok0 = F.col("_ierr").isNull()
     is_del = ok0 & (F.col("method") == "DELETE") & (F.col("record_id") != "*")
     is_star = ok0 & (F.col("method") == "DELETE") & (F.col("record_id") == "*")
@@ -182,6 +182,8 @@ def apply_changes(ops: DataFrame, persons: DataFrame):
     alive = (F.col("_ri") < F.col("_end")) | ((F.col("_ri") == F.col("_fdel"))
                                                 & (F.col("_fdel") < F.coalesce("_fstar", F.lit(BIG))))
     err = F.coalesce(F.col("_ierr"), F.when(on_id & ~F.coalesce(alive, F.lit(False)), F.lit("invalid id")))
+    # every later branch (holders, upserts, updates, failures) reads the
+    # resolved requests, so they are materialised once in the shared folder
     j = cut_lineage(j.withColumn("error", err))
     ok = F.col("error").isNull()
 
