@@ -251,24 +251,38 @@ def insert_many(ops: DataFrame, persons: DataFrame) -> DataFrame:
 
 # --- updates ----------------------------------------------------------------------------
 
-def update(ops: DataFrame, persons: DataFrame, show=("phone_number", "country", "counter", "profile")):
+def update(ops: DataFrame, persons: DataFrame, show=("phone_number", "country", "counter", "profile"),
+           bucket_size: int = 1 << 16):
     """PUT requests in request-index order; each row shows the record right
     after the request (NULL when it failed).
 
-    The state after each request is a running ``last(ignorenulls)`` per field
-    over the successful requests of a record, seeded by the stored value.
+    The state after a request is, per field, the last non-NULL value among
+    the record's successful requests so far, seeded by the stored value.  It
+    is computed as a segmented scan so that one very busy record does not
+    land in one task: requests are cut into request-index buckets; inside a
+    (record, bucket) a window keeps the running value, and each bucket's
+    carry-in is the last value of the record's earlier buckets (a window over
+    one row per bucket).
     """
     puts = dedupe(ops.filter((F.col("method") == "PUT") & (F.col("table_name") == "persons")))
     old = persons.select(F.col("record_id").alias("_rid"), *[F.col(f).alias(f"_o_{f}") for f in show])
     j = puts.join(old, F.col("record_id") == F.col("_rid"), "left")
     error = (F.when(F.col("_rid").isNull(), F.lit("not found"))
              .when(any_empty(), F.lit("empty value")))
-    j = j.withColumn("error", error)
     ok = F.col("error").isNull()
-    w = Window.partitionBy("record_id").orderBy("request_index") \
+    j = j.withColumns({"error": error, "_bucket": F.floor(F.col("request_index") / bucket_size)})
+    j = j.withColumns({f"_v_{f}": F.when(ok, fcol(f)) for f in show})
+    within = Window.partitionBy("record_id", "_bucket").orderBy("request_index") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = [F.when(ok, F.coalesce(F.last(F.when(ok, fcol(f)), ignorenulls=True).over(w),
-                                  F.col(f"_o_{f}"))).alias(f) for f in show]
+    j = j.withColumns({f"_w_{f}": F.last(f"_v_{f}", ignorenulls=True).over(within) for f in show})
+    last_in_bucket = j.groupBy("record_id", "_bucket").agg(*[
+        F.max(F.when(F.col(f"_v_{f}").isNotNull(), F.struct("request_index", F.col(f"_v_{f}").alias("v"))))["v"]
+        .alias(f"_b_{f}") for f in show])
+    earlier = Window.partitionBy("record_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_bucket.select("record_id", "_bucket", *[
+        F.last(f"_b_{f}", ignorenulls=True).over(earlier).alias(f"_c_{f}") for f in show])
+    j = j.join(carry, ["record_id", "_bucket"], "left")
+    cols = [F.when(ok, F.coalesce(F.col(f"_w_{f}"), F.col(f"_c_{f}"), F.col(f"_o_{f}"))).alias(f) for f in show]
     return j.select("request_index", "record_id", *cols, "error")
 
 

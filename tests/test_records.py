@@ -97,3 +97,13 @@ def test_stepwise_change_log_resumes(spark, sf001, tmp_out):
     assert sorted(stepped.select(*cols).collect()) == sorted(one.collect())
     again = record_jobs.vault_apply_changes_job(spark, sf001, tmp_out, requests_per_step=700)
     assert sorted(again.select(*cols).collect()) == sorted(one.collect())
+
+
+@pytest.mark.parametrize("bucket_size", [3, 50])
+def test_update_segmented_scan_is_exact_for_any_bucket(spark, sf001, bucket_size):
+    from sparkveil.plans.reference_sql import UPDATE_RECORDS
+
+    from .compare import duck, duck_rows, spark_rows
+    ops, persons = _frames(spark, sf001)
+    cols, want = duck_rows(duck(sf001), UPDATE_RECORDS)
+    assert spark_rows(R.update(ops, persons, bucket_size=bucket_size), cols) == want
