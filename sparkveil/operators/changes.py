@@ -66,9 +66,9 @@ def apply_batches(ops: DataFrame, persons: DataFrame, max_rounds: int = 50):
     batches = req.groupBy("batch_id").agg(
         F.min("request_index").alias("_first"),
         F.min(F.coalesce(F.col("continue_on_error"), F.lit(False)).cast("int")).alias("_cont"))
-    # batch order: by the smallest request index; the batch table is one row
-    # per batch, so its ranking window is over a table far smaller than the log
-    batches = batches.withColumn("_brank", F.dense_rank().over(Window.orderBy("_first", "batch_id")))
+    # batches run in order of their smallest request index, which is unique per
+    # batch, so it serves as the batch's position without any global ranking
+    batches = batches.withColumn("_brank", F.col("_first"))
     r = (_with_known(req, persons).join(batches.select("batch_id", "_brank", "_cont"), "batch_id")
          .withColumn("_ierr", _intrinsic_error()))
     r = r.withColumns({
@@ -120,7 +120,7 @@ def apply_batches(ops: DataFrame, persons: DataFrame, max_rounds: int = 50):
         raise RuntimeError("batch outcomes did not settle")
 
     report = outcome.select("request_index", "batch_id", "method", "applied", "error")
-    order = F.col("_brank") * F.lit(BIG // (1 << 31)) + F.col("request_index")
+    order = F.struct(F.col("_brank").alias("b"), F.col("request_index").alias("r"))
     applied = outcome.filter("applied").withColumn("_order", order)
     return report, _fold_state(persons, applied)
 

@@ -75,6 +75,16 @@ def new_record_id(table: str, request_index: Column) -> Column:
     return crypto.uuid_shape(h)
 
 
+def typed(field: str, value: Column) -> Column:
+    """A request field's string value in the persons column's type (a bad
+    date becomes NULL rather than failing the job)."""
+    if field == "date_of_birth":
+        return F.when(valid_date(value), F.try_to_date(value, "yyyy-MM-dd"))
+    if field == "counter":
+        return value.cast("long")
+    return value
+
+
 def record_values(ops: DataFrame) -> list[Column]:
     """Request fields typed as the persons table's columns."""
     out = []
@@ -404,7 +414,7 @@ def ingest_state(ops: DataFrame, persons: DataFrame, report: DataFrame) -> DataF
     """The next persons table after an ingest: upserted records take the
     latest non-NULL value per field, new records their request's values."""
     ok = report.filter(F.col("error").isNull()).select("request_index", "record_id")
-    body = persons_posts(ops).join(ok, "request_index")
+    body = persons_posts(ops).drop("record_id").join(ok, "request_index")
     agg = body.groupBy("record_id").agg(
         *[_latest_non_null(f).alias(f"_n_{f}") for f in FIELDS],
         F.max(F.struct("request_index", "received_at"))["received_at"].alias("_at"))

@@ -66,7 +66,7 @@ def insert_continue_on_error_job(spark: SparkSession, data_dir: str, out_dir: st
                                              "ssn_token": F.lit(None).cast("string"),
                                              "card_number_token": F.lit(None).cast("string")})) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "persons_additions"))
-    bad = report.filter(F.col("error").isNotNull()).join(R.dedupe(ops), "request_index")
+    bad = report.filter(F.col("error").isNotNull()).drop("record_id").join(R.dedupe(ops), "request_index")
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     return report
 
@@ -103,6 +103,29 @@ def insert_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.insert_many(_ops(spark, data_dir), _persons(spark, data_dir))
 
 
+def insert_many_tables_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write each table's new version separately: persons with its inserted
+    and upserted rows, and cards built from its requests."""
+    ops, persons = _ops(spark, data_dir), _persons(spark, data_dir)
+    report = R.insert_many(ops, persons).persist()
+    ok = report.filter(F.col("error").isNull()).select("request_index", "record_id")
+    body = R.dedupe(ops).drop("record_id").join(ok, "request_index")
+    for table, existing in (("persons", persons), ("cards", None)):
+        rows = body.filter(F.col("table_name") == table)
+        latest = rows.groupBy("record_id").agg(*[R._latest_non_null(f).alias(f"_n_{f}") for f in R.FIELDS])
+        if existing is not None:
+            old = existing.select("record_id", *[F.col(f).alias(f"_o_{f}") for f in R.FIELDS])
+            merged = latest.join(old, "record_id", "left").select(
+                "record_id", *[F.coalesce(R.typed(f, F.col(f"_n_{f}")), F.col(f"_o_{f}")).alias(f)
+                               for f in R.FIELDS])
+            out = existing.join(merged.select("record_id"), "record_id", "left_anti") \
+                .unionByName(merged, allowMissingColumns=True)
+        else:
+            out = latest.select("record_id", *[R.typed(f, F.col(f"_n_{f}")).alias(f) for f in R.FIELDS])
+        out.write.mode("overwrite").parquet(os.path.join(out_dir, table))
+    return report
+
+
 def update_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """PUT requests by id, each row showing the record right after it."""
     return R.update(_ops(spark, data_dir), _persons(spark, data_dir))
@@ -132,7 +155,8 @@ def apply_record_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_record_batch_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     report, state = C.apply_batches(_ops(spark, data_dir), _persons(spark, data_dir))
     state.write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "responses"))
+    # responses in request order (within a batch, request order is index order)
+    report.orderBy("request_index").write.mode("overwrite").parquet(os.path.join(out_dir, "responses"))
     return report
 
 
@@ -206,7 +230,7 @@ def vault_ingest_batch_job(spark: SparkSession, data_dir: str, out_dir: str) ->
         .filter(F.col("token").isNotNull()).join(known, "token", "left_anti").distinct()
     new_tokens.write.mode("overwrite").parquet(os.path.join(out_dir, "token_map_additions"))
     state.write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
-    report.filter(F.col("error").isNotNull()).join(R.dedupe(ops), "request_index") \
+    report.filter(F.col("error").isNotNull()).drop("record_id").join(R.dedupe(ops), "request_index") \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     return report
 
