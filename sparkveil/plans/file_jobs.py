@@ -180,3 +180,11 @@ def release_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = F.coalesce(F.col("scan_status") == "SCAN_CLEAN", F.lit(False))
     return a.select("record_id", "file_id", "scan_status", clean.alias("released"),
                     F.when(clean, F.col("content")).alias("content"))
+
+
+def deidentify_persons_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons table treated as a spreadsheet: every string cell with
+    personal data of a pattern type replaced by its label, token columns
+    left out."""
+    p = read_table(spark, data_dir, "vault_persons").drop("email_token", "ssn_token", "card_number_token")
+    return FO.deidentify_table(p, FO.LeafRewriter())

@@ -119,3 +119,12 @@ def test_keyset_export_resumes_without_repeating(spark, sf001, tmp_out):
     assert written > 1 and again == 0
     pages = spark.read.parquet(*[os.path.join(tmp_out, d) for d in os.listdir(tmp_out) if d.startswith("chunk=")])
     assert pages.count() == ev.count() == pages.select("context_change_id").distinct().count()
+
+
+def test_deidentify_table_cells(spark):
+    # made up for the test
+    df = spark.createDataFrame([(1, "mail a@b.io", "123-45-6789", 5)], "id long, a string, b string, n int")
+    out = FO.deidentify_table(df, FO.LeafRewriter()).first()
+    assert tuple(out) == (1, "mail [EMAIL_ADDRESS]", "[SSN]", 5)
+    only_a = FO.deidentify_table(df, FO.LeafRewriter(), ["a"]).first()
+    assert tuple(only_a) == (1, "mail [EMAIL_ADDRESS]", "123-45-6789", 5)
