@@ -48,7 +48,7 @@ def transcript_redaction_job(spark: SparkSession, data_dir: str, out_dir: str |
     red = TR.redact_calls(read_table(spark, data_dir, "call_segments"))
     if out_dir:
         red = red.persist()
-        TR.transcripts(red).write.mode("overwrite").parquet(os.path.join(out_dir, "transcripts"))
+        TR.write_transcripts(red, os.path.join(out_dir, "transcripts"))
     return red.select("call_id", "segment", "speaker", "redacted_text")
 
 

@@ -100,3 +100,31 @@ def test_planted_recall_is_complete_for_pattern_shaped_values(spark, sf001):
     assert rows["EMAIL_ADDRESS"].planted > 0 and rows["EMAIL_ADDRESS"].recall is not None
     assert all(r.found <= r.planted for r in rows.values())
     assert F is not None
+
+
+def test_bleep_intervals_do_not_depend_on_bucket_size(spark, sf001):
+    seg = _segments(spark, sf001)
+    base = sorted(tuple(r) for r in TR.bleep_intervals(seg).collect())
+    for b in (1_000, 7_777):
+        assert sorted(tuple(r) for r in TR.bleep_intervals(seg, bucket_ms=b).collect()) == base
+
+
+def test_transcripts_written_in_segment_order(spark, sf001, tmp_out):
+    seg = _segments(spark, sf001)
+    red = TR.redact_calls(seg)
+    TR.write_transcripts(red, tmp_out, partitions=5)
+    call = sorted(r.call_id for r in red.select("call_id").distinct().collect())[0]
+    folder = os.path.join(tmp_out, "plain", f"call_id={call}")
+    lines = []
+    for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    want = [r.redacted_text for r in red.filter(F.col("call_id") == call).orderBy("segment").collect()
+            if r.redacted_text is not None]
+    assert "\n".join(lines) == "\n".join(want)
+
+
+def test_call_numbering_does_not_depend_on_bucket_size(spark, sf001):
+    seg = _segments(spark, sf001)
+    base = sorted(tuple(r) for r in TR.redact_calls(seg).collect())
+    assert sorted(tuple(r) for r in TR.redact_calls(seg, segment_bucket=2).collect()) == base
