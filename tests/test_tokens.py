@@ -66,6 +66,7 @@ def test_per_record_name_tokens_differ(spark, sf001):
 
 
 def test_collision_check_fails_the_job(spark):
+    # made up for the test: two values bound to one token
     tm = spark.createDataFrame([("t1", "card_number", "a"), ("t1", "card_number", "b")],
                                "token string, column_group string, value string")
     with pytest.raises(RuntimeError):
@@ -112,6 +113,7 @@ def _b64d(s: str) -> bytes:
 
 
 def test_signed_credentials_verify_outside_spark(spark):
+    # made up for the test: the token, key id and secret are not real credentials
     df = spark.createDataFrame([("tok-1",)], "token string")
     signed = SG.sign(df, "token", "kid", b"secret", 1740787200, 60, "support").first().signed_token
     assert signed.startswith("signed_token_")
@@ -123,6 +125,7 @@ def test_signed_credentials_verify_outside_spark(spark):
 
 
 def test_signed_credentials_are_checked_in_order(spark):
+    # made up for the test: a tampered copy and a copy for another context
     df = spark.createDataFrame([("tok-1",)], "token string")
     good = SG.sign(df, "token", "kid", b"secret", 1000, 60, "support")
     other = SG.sign(df, "token", "kid", b"secret", 1000, 60, "billing")
