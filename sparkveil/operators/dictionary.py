@@ -13,9 +13,12 @@ resolve overlaps.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkveil.functions.entities import find, starts_of
 from sparkveil.functions.offsets import item_starts
 
 RUN = r"[\p{L}\p{N}]+"
@@ -27,8 +30,8 @@ def prepare_terms(terms: DataFrame, term_col: str = "term", type_col: str = "ent
                   run: str = RUN) -> DataFrame:
     """Distinct (term, entity_type) with the run count of each term.
 
-    Terms that begin or end with a character that is not a letter or digit
-    can never satisfy the boundary rule and are dropped.
+    Only terms that begin and end with a letter or digit are kept here;
+    :func:`irregular_term_hits` matches the others.
     """
     t = (terms.select(F.col(term_col).alias("term"), F.col(type_col).alias("entity_type"))
          .filter(F.col("term").isNotNull() & F.col("entity_type").isNotNull())
@@ -45,9 +48,40 @@ def find_terms(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
     first in alphabetical order.
     """
     hits = term_hits(df, key_col, text_col, terms, label_col, run, broadcast_terms)
+    odd = irregular_term_hits(df, key_col, text_col, terms, label_col, run)
+    if odd is not None:
+        hits = hits.unionByName(odd)
     return resolve_overlaps(hits, key_col, label_col)
 
 
+def irregular_term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
+                        label_col: str = "entity", run: str = RUN):
+    """Occurrences of terms that begin or end with a character that is not a
+    letter or digit (such as ``Dr.``), which the run join cannot see.
+
+    They are matched by one alternation (longest first) with the same
+    boundary rule; such terms are few, so the pattern stays small.  Returns
+    None when the dictionary has none.
+    """
+    t = (terms.select(F.col("term"), F.col("entity_type"))
+         .filter(F.col("term").isNotNull() & (F.length("term") > 0) & F.col("entity_type").isNotNull())
+         .filter(~F.col("term").rlike(f"^{run}(?:.*{run})?$")).dropDuplicates())
+    odd = sorted({r.term for r in t.select("term").distinct().collect()}, key=lambda x: (-len(x), x))
+    if not odd:
+        return None
+    body = "|".join(re.escape(x) for x in odd)
+    pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{body})(?![\p{{L}}\p{{N}}])"
+    sp = find(F.col(text_col), pattern)
+    found = (df.select(key_col, text_col).filter(F.col(text_col).isNotNull())
+             .select(key_col, F.inline(F.arrays_zip(sp.matches.alias("value"),
+                                                    starts_of(sp.gaps, sp.matches).alias("start_index")))))
+    types = t.select(F.col("term").alias("value"), "entity_type")
+    return (found.join(F.broadcast(types), "value")
+            .select(key_col, F.upper("entity_type").alias(label_col), "value",
+                    F.col("start_index").cast("int").alias("start_index"),
+                    (F.col("start_index") + F.length("value")).cast("int").alias("end_index")))
+
+
 def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
               label_col: str = "entity", run: str = RUN, broadcast_terms: bool = True) -> DataFrame:
     """Every occurrence of every term, overlapping ones included.

@@ -157,3 +157,16 @@ def test_dictionary_terms_respect_boundaries_and_overlaps(spark):
     got = [(r.entity, r.value, r.start_index) for r in
            D.find_terms(df, "k", "text", terms).orderBy("start_index").collect()]
     assert got == [("NAME", "Ann Lee", 0), ("NAME_MEDICAL_PROFESSIONAL", "Dr. Lee", 21), ("NAME", "Ann", 35)]
+
+
+def test_dictionary_terms_with_punctuation_at_the_ends(spark):
+    from sparkveil.operators import dictionary as D
+    # made up for the test
+    terms = spark.createDataFrame([("Dr.", "title"), ("St. Ann", "location_city"), ("Ann", "name_given"),
+                                   ("-x-", "odd")], "term string, entity_type string")
+    df = spark.createDataFrame([(1, "Dr. Lee saw Dr.X at St. Ann; a -x- b; Dr.")], "k long, text string")
+    got = [(r.entity, r.value, r.start_index) for r in
+           D.find_terms(df, "k", "text", terms).orderBy("start_index").collect()]
+    # "Dr.X" is followed by a letter, so it is not a match
+    assert got == [("TITLE", "Dr.", 0), ("LOCATION_CITY", "St. Ann", 20), ("ODD", "-x-", 31),
+                   ("TITLE", "Dr.", 38)]
