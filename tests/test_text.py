@@ -35,7 +35,9 @@ def notes_and_docs(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select(
         (F.col("doc_id") + 10_000_000).alias("k"), "text")
     made = spark.createDataFrame([(20_000_000 + i, t) for i, t in enumerate(TRICKY)], "k long, text string")
-    return notes.unionByName(docs).unionByName(made)
+    odd = spark.read.parquet(os.path.join(os.path.dirname(sf001), "odd", "notes.parquet")).select(
+        (F.col("note_id") + 30_000_000).alias("k"), "text")
+    return notes.unionByName(docs).unionByName(made).unionByName(odd)
 
 
 def test_golden_offsets(spark):
