@@ -79,10 +79,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise a frame as a Parquet table in the shared work folder and
+    read it back, cutting its lineage.
+
+    A written table survives the loss of any executor, like a reliable
+    checkpoint, but is columnar and compressed, so it is cheaper to write and
+    to read than a serialized RDD checkpoint.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 #: Spark conf that carries the secret for signed token credentials.
