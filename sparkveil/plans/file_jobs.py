@@ -101,9 +101,12 @@ def file_collection_deidentify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _collection_result(d: DataFrame) -> DataFrame:
+    """Result rows: the output name is given only where a processed copy is
+    written (SUCCESS)."""
     msg = F.when(F.col("message") == "unsupported format", F.lit("unsupported")).otherwise(F.col("message"))
-    return d.select("file_id", "path", F.col("format").alias("extension"), "status", "output_name",
-                    "entity_count", msg.alias("message"))
+    out_name = F.when(F.col("status") == "SUCCESS", F.col("output_name"))
+    return d.select("file_id", "path", F.col("format").alias("extension"), "status",
+                    out_name.alias("output_name"), "entity_count", msg.alias("message"))
 
 
 def file_collection_deidentify_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
