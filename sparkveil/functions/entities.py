@@ -92,11 +92,40 @@ def validate_types(types: tuple[str, ...] | list[str]) -> tuple[str, ...]:
     return tuple(p for p in PATTERNS if p in out)
 
 
-def pattern_for(types=DEFAULT_TYPES) -> str:
+#: Longest e-mail local part tried by the everyday pattern.  A text in which
+#: a longer run of local-part characters meets an ``@`` is matched with the
+#: unbounded pattern instead (see :func:`needs_long_local`), so results are
+#: the same; the bound only keeps junk such as a long ``a.a.a.a...`` run from
+#: costing time quadratic in the run length.
+LOCAL_PART_BOUND = 256
+LONG_LOCAL_PART = ("[A-Za-z0-9._%+-]{" + str(LOCAL_PART_BOUND + 1) + "}@"
+                   + r"(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
+
+
+def pattern_for(types=DEFAULT_TYPES, long_local: bool = False) -> str:
     """One alternation over the chosen pattern types, with ASCII boundaries."""
     types = validate_types(types)
-    body = "|".join(f"(?:{PATTERNS[t]})" for t in types)
-    return f"{ASCII_BEFORE}(?:{body}){ASCII_AFTER}"
+    parts = []
+    for t in types:
+        p = PATTERNS[t]
+        if t == "email_address" and not long_local:
+            p = p.replace("[A-Za-z0-9._%+-]+@", "[A-Za-z0-9._%+-]{1," + str(LOCAL_PART_BOUND) + "}@", 1)
+        parts.append(f"(?:{p})")
+    return f"{ASCII_BEFORE}(?:{'|'.join(parts)}){ASCII_AFTER}"
+
+
+def needs_long_local(text: Column, types=DEFAULT_TYPES) -> Column:
+    """Whether a text may hold an e-mail whose local part exceeds the bound."""
+    if "email_address" not in validate_types(types):
+        return F.lit(False)
+    return F.coalesce(text.rlike(LONG_LOCAL_PART), F.lit(False))
+
+
+def chosen(text: Column, types, build) -> Column:
+    """``build(pattern)`` with the bounded pattern, or the unbounded one for
+    the rare text that needs it; each branch compiles its pattern once."""
+    return F.when(needs_long_local(text, types), build(pattern_for(types, long_local=True))) \
+        .otherwise(build(pattern_for(types)))
 
 
 #: Characters every match of a type must contain somewhere; a text without
@@ -129,7 +158,7 @@ def might_match(text: Column, types=DEFAULT_TYPES) -> Column:
     return cond
 
 
-def with_spans(df, text_col: str, pattern: str, types=DEFAULT_TYPES, gaps: str = "_gaps",
+def with_spans(df, text_col: str, types=DEFAULT_TYPES, gaps: str = "_gaps",
                matches: str = "_matches"):
     """Add gap and match arrays for ``text_col`` with one pass of the pattern.
 
@@ -140,17 +169,16 @@ def with_spans(df, text_col: str, pattern: str, types=DEFAULT_TYPES, gaps: str =
     """
     text = F.col(text_col)
     clean = (F.instr(text, _OPEN) == 0) & (F.instr(text, _CLOSE) == 0)
-    marked = F.regexp_replace(text, pattern, _OPEN + "$0" + _CLOSE)
+    marked = chosen(text, types, lambda p: F.regexp_replace(text, p, _OPEN + "$0" + _CLOSE))
     pieces = (F.when(text.isNull(), None)
               .when(~might_match(text, types), F.array(text))
               .when(clean, F.split(marked, f"[{_OPEN}{_CLOSE}]", -1)))
     out = df.withColumn("_pieces", pieces)
-    two = find(text, pattern)
     out = out.withColumns({
         gaps: F.when(F.col("_pieces").isNotNull(), F.filter("_pieces", lambda x, i: i % 2 == 0))
-        .otherwise(two.gaps),
+        .otherwise(chosen(text, types, lambda p: find(text, p).gaps)),
         matches: F.when(F.col("_pieces").isNotNull(), F.filter("_pieces", lambda x, i: i % 2 == 1))
-        .otherwise(two.matches),
+        .otherwise(chosen(text, types, lambda p: find(text, p).matches)),
     })
     return out.drop("_pieces")
 

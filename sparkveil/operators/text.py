@@ -77,8 +77,7 @@ def annotate(df: DataFrame, text_col: str, opts: DeidOptions) -> DataFrame:
 
     ``_kinds`` is ``plain``, ``restricted`` or the format applied to a span.
     """
-    pattern = E.pattern_for(opts.types)
-    out = E.with_spans(df, text_col, pattern, opts.types)
+    out = E.with_spans(df, text_col, opts.types)
     out = out.withColumn("_types", E.labels(F.col("_matches"), opts.types))
 
     def kind(m, t):
@@ -171,9 +170,8 @@ def token_map_rows(deid: DataFrame) -> DataFrame:
 def detect(df: DataFrame, key_col: str, text_col: str, types=E.DEFAULT_TYPES) -> DataFrame:
     """One row per span (entity, value, start_index, end_index, error); a blank
     text gives one row with NULL entity and error ``blank text``."""
-    pattern = E.pattern_for(types)
     blank = E.is_blank(F.col(text_col))
-    df = E.with_spans(df.select(key_col, text_col), text_col, pattern, types)
+    df = E.with_spans(df.select(key_col, text_col), text_col, types)
     spans = E.span_structs(F.col("_gaps"), F.col("_matches"), types)
     blank_row = F.array(F.struct(F.lit(None).cast("string").alias("entity"),
                                  F.lit(None).cast("string").alias("value"),

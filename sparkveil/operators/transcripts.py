@@ -25,8 +25,7 @@ def dedupe_segments(segments: DataFrame) -> DataFrame:
 def redact_calls(segments: DataFrame, types=E.DEFAULT_TYPES, segment_bucket: int = 256) -> DataFrame:
     """Each segment with spans replaced by ``[TYPE_n]``, n numbering distinct
     values of a type across the call (by segment, then offset)."""
-    pattern = E.pattern_for(types)
-    seg = E.with_spans(dedupe_segments(segments), "text", pattern, types, matches="_m")
+    seg = E.with_spans(dedupe_segments(segments), "text", types, matches="_m")
     text = F.col("text")
     spans = (seg.filter(text.isNotNull())
              .select("call_id", "segment", F.posexplode("_m").alias("_i", "value"))
@@ -86,9 +85,9 @@ def bleep_intervals(segments: DataFrame, start_pad_ms: int = 250, end_pad_ms: in
     windows run per (call, bucket), and each bucket's carry-in comes from a
     window over one row per bucket.
     """
-    pattern = E.pattern_for(types)
     seg = dedupe_segments(segments).filter(F.col("text").isNotNull() & (F.col("end_ms") >= F.col("start_ms")))
-    hit = seg.filter(E.might_match(F.col("text"), types) & F.col("text").rlike(pattern))
+    text = F.col("text")
+    hit = seg.filter(E.might_match(text, types) & E.chosen(text, types, lambda p: text.rlike(p)))
     iv = hit.select("call_id", F.greatest(F.col("start_ms") - start_pad_ms, F.lit(0)).alias("s"),
                     (F.col("end_ms") + end_pad_ms).alias("e"))
     iv = iv.withColumn("_b", F.floor(F.col("s") / bucket_ms))

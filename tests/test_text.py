@@ -172,3 +172,16 @@ def test_dictionary_terms_with_punctuation_at_the_ends(spark):
     # "Dr.X" is followed by a letter, so it is not a match
     assert got == [("TITLE", "Dr.", 0), ("LOCATION_CITY", "St. Ann", 20), ("ODD", "-x-", 31),
                    ("TITLE", "Dr.", 38)]
+
+
+def test_long_local_parts_and_junk_runs(spark):
+    # made up for the test: a very long address and long runs of local-part characters
+    long_mail = "x" * 600 + "@postbox.test"
+    texts = [f"to {long_mail} now", "a." * 3000 + " b@c.io", "1-" * 3000 + "@ 123-45-6789",
+             "q" * 300 + ".r@s.tv", "." * 5000 + "t@u.vw"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k long, text string")
+    got = sorted((r.k, r.entity, r.value, r.start_index) for r in
+                 T.detect(df, "k", "text").filter(F.col("entity").isNotNull()).collect())
+    want = sorted((i, label, value, s) for i, t in enumerate(texts) for label, value, s, _ in brute.spans(t))
+    assert got == want
+    assert (0, "EMAIL_ADDRESS", long_mail, 3) in got
