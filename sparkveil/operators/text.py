@@ -221,8 +221,9 @@ def reidentify_text(df: DataFrame, key_col: str, text_col: str, token_map: DataF
     the map on the token, gathered per key, and joined back to the texts once.
     """
     base = df.select(key_col, text_col).filter(F.col(text_col).isNotNull())
-    refs = (base.select(key_col, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(REFERENCE), 0))
-                        .alias("pos", "ref"))
+    refs = (base.filter(F.instr(F.col(text_col), "[") > 0)
+            .select(key_col, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(REFERENCE), 0))
+                    .alias("pos", "ref"))
             .select(key_col, "pos",
                     F.regexp_extract("ref", REFERENCE, 1).alias("entity"),
                     F.regexp_extract("ref", REFERENCE, 2).alias("token")))
@@ -235,9 +236,11 @@ def reidentify_text(df: DataFrame, key_col: str, text_col: str, token_map: DataF
     matches = F.regexp_extract_all(F.col(text_col), F.lit(REFERENCE), 0)
     gaps = F.split(F.col(text_col), REFERENCE, -1)
     reps = F.transform(matches, lambda m, i: F.coalesce(F.element_at(F.col("_reps"), i), m))
+    # a text with nothing to restore is returned as it is, without re-splitting
+    restored = F.when(F.col("_reps").isNull(), F.col(text_col)).otherwise(E.splice(gaps, reps))
     return joined.select(
         key_col,
-        E.splice(gaps, reps).alias("text"),
+        restored.alias("text"),
         F.coalesce(F.size(F.map_keys(F.col("_reps"))), F.lit(0)).cast("int").alias("restored"))
 
 
