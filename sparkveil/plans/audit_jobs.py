@@ -24,8 +24,7 @@ def audit_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sorted_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events 101 to 200 by response code descending (NULL last), then change id."""
-    ev = A.distinct_events(_log(spark, data_dir), ["response_code"])
-    p = A.page(ev, [F.desc_nulls_last("response_code"), F.asc("context_change_id")], 100, 100)
+    p = A.sorted_page(_log(spark, data_dir), "response.code", True, 100, 100, ["response_code"])
     return p.select("position", F.col("context_change_id").alias("change_id"),
                     F.col("response_code").alias("code"))
 
