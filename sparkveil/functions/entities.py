@@ -118,7 +118,7 @@ def needs_long_local(text: Column, types=DEFAULT_TYPES) -> Column:
     """Whether a text may hold an e-mail whose local part exceeds the bound."""
     if "email_address" not in validate_types(types):
         return F.lit(False)
-    return F.coalesce(text.rlike(LONG_LOCAL_PART), F.lit(False))
+    return F.coalesce((F.instr(text, "@") > 0) & text.rlike(LONG_LOCAL_PART), F.lit(False))
 
 
 def chosen(text: Column, types, build) -> Column:
