@@ -7,6 +7,7 @@ the Parquet tables.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -57,26 +58,38 @@ def token_key(spark: SparkSession) -> bytes:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster names one.  Only when neither is set (tests, a laptop) a fresh
-    local folder is made and registered as the checkpoint folder.
+    This is the folder that ``spark.checkpoint.dir`` (or the context) names.
+    Only a local session without one (tests, a laptop) gets a fresh local
+    folder; a cluster must name one that all its machines share.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
-        spark.conf.get("spark.checkpoint.dir", None)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return conf
-    path = tempfile.mkdtemp(prefix="sparkveil-")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    context = spark.sparkContext
+    chosen = context._jsc.sc().getCheckpointDir()
+    if chosen.isDefined():
+        return chosen.get()
+    conf = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not conf:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        conf = tempfile.mkdtemp(prefix="sparkveil-")
+        _delete_at_exit(spark, conf)
+    context.setCheckpointDir(conf)
+    return context._jsc.sc().getCheckpointDir().get()
+
+
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop delete a folder of this run when the session's JVM ends."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path below :func:`work_dir` for one run's output."""
-    return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, unused path below :func:`work_dir` for one run's intermediate
+    output, which may hold plain values and is deleted when the JVM ends."""
+    path = os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(spark._jvm.org.apache.hadoop.fs.Path(path))
+    _delete_at_exit(spark, path)
+    return os.path.join(path, "table")
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
