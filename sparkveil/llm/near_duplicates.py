@@ -11,9 +11,11 @@ Large groups never form all their pairs:
 
 * equal sets are collapsed to their smallest id first;
 * each band compares its members with one pivot, chosen anew per band;
-* members that the pivots leave in different components are compared with each
-  other only if their sets can still reach the threshold, judged by how many of
-  their shingles occur outside their own component.
+* where a band's members stay in different components, only those stay open
+  whose sets can still reach the threshold, judged by how many of their shingles
+  occur outside their own component; they are compared with the member that
+  shares most, until that finds no more links, and at last with each other, where
+  bitmaps of the sets allow enough shingles in common.
 
 Missing cases: a NULL or wordless text has an empty set and no link; one with
 fewer words than a shingle has its whole word sequence as its only shingle.
@@ -23,10 +25,12 @@ Ids must be unique; ties fall to the smallest id.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sparkveil.llm import text_bytes as tb
 from sparkveil.llm.components import connected_components
@@ -41,6 +45,8 @@ _SEEDS = (np.random.RandomState(7).randint(1, 2**62, REGISTERS).astype(np.uint64
 #: A pair is dropped unseen only if its sketches are this many log units
 #: likelier at another similarity than at the threshold (five standard deviations).
 DOUBT = 12.5
+#: Long integers in the bitmap of a set.
+MAP_WORDS = 32
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +179,8 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFra
 
 
 def _outside_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each member, how many of its shingles also occur in another component."""
+    """For each member, how many of its shingles also occur in another component,
+    and a bitmap of their hashes in MAP_WORDS long integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +194,43 @@ def _outside_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     each = members.join(texts, "id").select("id", "component", "text").mapInArrow(run, "id long, component long, shingle long")
     shared = each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select(F.col("shingle").alias("shared"))
-    return each.join(shared, F.col("shingle") == F.col("shared")).groupBy("id").agg(F.count("*").alias("outside"))
+    return each.join(shared, F.col("shingle") == F.col("shared")).groupBy("id").agg(
+        F.count("*").alias("outside"), *(F.expr(
+            f"bit_or(if(shingle & {MAP_WORDS - 1} = {k}, shiftleft(1L, cast(shiftrightunsigned(shingle, 58) as int)), 0L))"
+        ).alias(f"map_{k}") for k in range(MAP_WORDS)))
+
+
+def _open_members(members: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Members of keys that span several components, if their sets could still
+    reach the threshold with a document of another component."""
+    placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select(F.col("key").alias("split_key"))
+    placed = cut_lineage(placed.join(split, F.col("key") == F.col("split_key"), "left_semi"), "open")
+    outside = _outside_shingles(placed.select("id", "component").distinct(), texts)
+    return cut_lineage(placed.join(outside, "id").where(100 * F.col("outside") >= percent * F.col("n_shingles")), "open")
+
+
+def _remaining_pairs(able: DataFrame, percent: int) -> DataFrame:
+    """Pairs of open members that no pivot has compared, each from the first key they share."""
+    able = able.select("id", "component", "key", "n_shingles", "outside", "pivot",
+                       F.slice("bands", F.lit(1), F.col("band")).alias("earlier"), *(f"map_{k}" for k in range(MAP_WORDS)))
+    other = able.select(*(F.col(c).alias(f"other_{c}") for c in able.columns))
+
+    def only(one: str, two: str) -> Column:
+        """Bits of one bitmap that the other lacks; each stands for a shingle not in common."""
+        return reduce(add, (F.bit_count(F.col(f"{one}map_{k}").bitwiseAND(F.bitwise_not(f"{two}map_{k}"))) for k in range(MAP_WORDS)))
+
+    def possible(common: Column) -> Column:
+        return 100 * common >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - common)
+
+    common = F.least(F.col("outside") - only("", "other_"), F.col("other_outside") - only("other_", ""))
+    return able.join(other, (F.col("key") == F.col("other_key")) & (F.col("id") > F.col("other_id"))
+                     & (F.col("component") != F.col("other_component"))
+                     & (F.col("id") != F.col("pivot")) & (F.col("other_id") != F.col("pivot"))
+                     & possible(F.least("outside", "other_outside"))
+                     & ~F.arrays_overlap("earlier", "other_earlier") & possible(common)) \
+        .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -210,29 +253,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = cut_lineage(banded.join(keys, F.col("key") == F.col("shared_key")).select(
         "id", "n_shingles", "band", "key", "bands", "pivot"), "bands")
 
-    starred = members.where("id <> pivot").select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
-    links = cut_lineage(confirmed_links(likely_pairs(starred, sketches, percent), texts, percent), "links")
-    components = connected_components(links)
-
-    # Keys whose members lie in several components may hide further links.
-    placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select(F.col("key").alias("split_key"))
-    placed = cut_lineage(placed.join(split, F.col("key") == F.col("split_key"), "left_semi"), "open")
-    outside = _outside_shingles(placed.select("id", "component").distinct(), texts)
-    able = placed.join(outside, "id").where(100 * F.col("outside") >= percent * F.col("n_shingles")).select(
-        "id", "component", "key", "n_shingles", "outside", "pivot", F.slice("bands", F.lit(1), F.col("band")).alias("earlier"))
-    other = able.select(*(F.col(c).alias(f"other_{c}") for c in able.columns))
-    most = F.least("outside", "other_outside", "n_shingles", "other_n_shingles")
-    rest = able.join(other, (F.col("key") == F.col("other_key")) & (F.col("id") > F.col("other_id"))
-                     & (F.col("component") != F.col("other_component"))
-                     & (F.col("id") != F.col("pivot")) & (F.col("other_id") != F.col("pivot"))
-                     & (100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most))
-                     & ~F.arrays_overlap("earlier", "other_earlier")) \
-        .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-    more = cut_lineage(confirmed_links(likely_pairs(rest, sketches, percent), texts, percent), "links")
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    # Texts are read again for documents with candidates only.
+    texts = cut_lineage(texts.join(members.select("id").distinct(), "id", "left_semi"), "candidates")
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(confirmed_links(likely_pairs(pairs, sketches, percent), texts, percent), "links")
+
+    links = confirm(members.where("id <> pivot").select(
+        F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct())
+    while True:
+        components = connected_components(links)
+        able = _open_members(members, components, texts, percent)
+        if able.isEmpty():
+            break
+        # The member that shares most of its set is compared with those of other components.
+        central = F.struct((F.col("outside") / F.col("n_shingles")).alias("share"), "id", "component")
+        hubs = able.groupBy("key").agg(F.max(central).alias("hub")).select(
+            F.col("key").alias("hub_key"), F.col("hub.id").alias("hub"), F.col("hub.component").alias("hub_component"))
+        more = confirm(able.join(hubs, F.col("key") == F.col("hub_key")).where("component <> hub_component").select(
+            F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
+        if more.isEmpty():
+            more = confirm(_remaining_pairs(able, percent))
+            if not more.isEmpty():
+                components = connected_components(links.union(more))
+            break
+        links = links.union(more)
 
     found = groups.join(components, F.col("leader") == F.col("id"), "left").select(
         F.col("set_key").alias("group_key"), F.coalesce("component", "leader").alias("component_id"))

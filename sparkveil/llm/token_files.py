@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,27 +30,36 @@ BLOCK_IDS = 1 << 20
 #: Rounds of pair replacement, and how often a pair must occur in a block.
 ROUNDS, MIN_COUNT = 10, 8
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
+#: Bytes of text encoded at once.
+ENCODE_BYTES = 1 << 22
 FILE_SCHEMA = ("part int, block int, doc_ids array<long>, n_ids array<int>, symbol_ends array<int>, "
                "first_symbol int, rules binary, rule_lengths binary, symbols binary, symbol_bytes int")
 
-_remembered: dict[int, dict[str, np.ndarray]] = {}
+_remembered: dict[int, dict[str, bytes]] = {}
 
 
 class WordEncoder:
     """Encodes texts by encoding each different space-separated word once.
 
     This gives the tokenizer's own result if no token of it spans white space.
+    A tokenizer that lower-cases is taken to part letters from punctuation too,
+    so that fewer words differ.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.folds = '"Lowercase"' in definition
         self.known = _remembered.setdefault(zlib.crc32(definition.encode()), {})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of ids of each text."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if self.folds:
+            # Lower-casing comes second, as pyarrow's ascii_lower misreads arrays cut from a longer one.
+            texts = pc.ascii_lower(pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2"))
+        split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
@@ -58,10 +68,10 @@ class WordEncoder:
         for start in range(0, len(new), 20_000):
             part = new[start:start + 20_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.uint32)
+                self.known[word] = array("I", found.ids).tobytes()
         ids = [self.known[w] for w in distinct]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         place = coded.indices.to_numpy()
         each = size[place]
         ends = np.cumsum(each)
@@ -154,7 +164,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
         encoder = WordEncoder(definition)
         keys, sizes, ids, held, part, number = [], [], [], 0, 0, 0
         for batch in batches:
-            for start, end, _, _ in tb.slices(batch.column(1)):
+            for start, end, _, _ in tb.slices(batch.column(1), ENCODE_BYTES):
                 found, size = encoder.encode(batch.column(1)[start:end])
                 ids.append(np.insert(found, np.cumsum(size), end_id).astype(np.uint32))
                 sizes.append(size + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,6 +24,16 @@ def test_grammar_restores_ids():
     assert len(tf.compress(np.array([5, 6] * 300, np.uint32), 2, 1000)[1]) < 60
 
 
+def test_words_of_a_part_of_an_array():
+    file = tf.default_tokenizer("word_bpe_49k.json")
+    texts = pa.array(["Ünder É. first", "Second, tëxt. A'S b.,c", None, "三. 1,000.5 X"] * 3)
+    with open(file, encoding="utf-8") as f:
+        ids, sizes = tf.WordEncoder(f.read()).encode(texts[1:8])
+    tokenizer = Tokenizer.from_file(file)
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:8].to_pylist()]
+    assert ids.tolist() == sum(expected, []) and sizes.tolist() == list(map(len, expected))
+
+
 def test_file_round_trip(spark, tmp_out, monkeypatch):
     monkeypatch.setattr(tf, "BLOCK_IDS", 900)
     rows = documents() + [(800, "It's <|endoftext|> we'll é  x y, İ ΑΣ ok", None, None, 0)]
