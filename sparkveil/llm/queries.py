@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sparkveil.llm import host_quality, near_duplicates as near, shards, token_files
+from sparkveil.llm import decontamination, host_quality, language, near_duplicates as near, shards, token_files, toxicity
 from sparkveil.session import read_table, scratch_path
 
 
@@ -31,3 +31,32 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_file(read_table(spark, data_dir, "documents"), path,
                                  token_files.default_tokenizer("word_bpe_49k.json"), end_id=2)
     return token_files.id_digests(token_files.read_token_file(spark.read.parquet(path)))
+
+
+def _part(buckets: int) -> Column:
+    """A fixed part number from 0 to ``buckets - 1`` for each document."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % buckets
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of all documents, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    trees = language.fit_languages(docs.where(_part(4) != 2))
+    found = language.predict_languages(docs, trees)
+    return found.select("doc_id", (_part(4) == 2).alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where((_part(5) != 0) & F.col("toxic").isNotNull())
+    # The bounded choice of labelled rows comes first, so that few texts are looked up.
+    chosen = toxicity.choose_labelled(labels)
+    machine = toxicity.train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    found = toxicity.score_documents(docs, machine)
+    return found.select("doc_id", (_part(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
