@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sparkveil.llm import decontamination, host_quality, language, near_duplicates as near, shards, token_files, toxicity
+from sparkveil.llm import decontamination, host_quality, language, line_dedup, near_duplicates as near, shards, token_files, toxicity
 from sparkveil.session import read_table, scratch_path
 
 
@@ -60,3 +60,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the items."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its lines that repeat an earlier line of the corpus, and where that first stands."""
+    docs = read_table(spark, data_dir, "documents")
+    found = line_dedup.repeated_lines(docs).groupBy("id").agg(
+        F.count("*").alias("n"), F.sort_array(F.collect_list(F.struct("line", "first_id"))).alias("repeats"))
+    return docs.select("doc_id").join(found, F.col("doc_id") == F.col("id"), "left").select(
+        "doc_id", F.coalesce("n", F.lit(0)).alias("n_repeated_lines"), "repeats.line", F.col("repeats.first_id").alias("first_doc_ids"))
