@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -72,18 +73,47 @@ def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def _subsequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all subsequences of words of one width, and the weight of each."""
+    at = np.array(list(combinations(range(words.shape[1]), SUBSEQUENCE)))
+    return words[:, at], np.float32(DECAY) ** (at[:, -1] - at[:, 0] + 1)
+
+
 def likeness(pieces: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """Kernel of words (rows of bytes, padded with 0) with landmarks, 1 for equal ones."""
+    """Kernel of words (rows of bytes, padded with 0) with landmarks, 1 for equal ones.
+
+    Only subsequences that some landmark has are summed; they are few.
+    """
     out = np.zeros((len(pieces), len(landmarks)), np.float32)
+    known = np.unique(landmarks[landmarks > 0])
+    symbol = np.zeros(256, np.int64)
+    symbol[known] = np.arange(1, len(known) + 1)
+    scale = (len(known) + 1) ** np.arange(SUBSEQUENCE)
+    found, weight = _subsequences(landmarks)
+    found = symbol[found]
+    owner, which = np.nonzero((found > 0).all(-1))
+    codes, row = np.unique(found[owner, which] @ scale, return_inverse=True)
+    slot = np.full((len(known) + 1) ** SUBSEQUENCE, -1, np.int32)
+    slot[codes] = np.arange(len(codes))
+    table = np.zeros((len(codes), len(landmarks)), np.float32)
+    np.add.at(table, (row, owner), weight[which])
+    norm = np.sqrt(subsequence_kernel(landmarks, np.where(landmarks == 0, 1, landmarks)))
+
     length = ((pieces > 0) * np.arange(1, pieces.shape[1] + 1)).max(1, initial=0)
-    order = np.argsort(length, kind="stable")
-    other = np.where(landmarks == 0, 1, landmarks)
-    norm = np.sqrt(subsequence_kernel(landmarks, other))
-    for start in range(int(np.searchsorted(length[order], SUBSEQUENCE)), len(order), 2048):
-        at = order[start:start + 2048]
-        own = pieces[at, :length[at[-1]]]
-        size = np.sqrt(subsequence_kernel(own, np.where(own == 0, 1, own)))
-        out[at] = subsequence_kernel(own[:, None], other[None]) / np.maximum(size[:, None] * norm, 1e-9)
+    for size in range(SUBSEQUENCE, pieces.shape[1] + 1):
+        same = np.flatnonzero(length == size)
+        for start in range(0, len(same), 4096):
+            at = same[start:start + 4096]
+            own = pieces[at, :size]
+            parts, weight = _subsequences(symbol[own])
+            # A byte that no landmark has makes the code meaningless, so it is masked.
+            hits = np.where((parts > 0).all(-1), slot[parts @ scale], -1)
+            word, which = np.nonzero(hits >= 0)
+            if len(word):
+                begins = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+                sums = np.add.reduceat(table[hits[word, which]] * weight[which, None], begins)
+                self_norm = np.sqrt(subsequence_kernel(own, np.where(own == 0, 1, own)))[word[begins]]
+                out[at[word[begins]]] = sums / np.maximum(self_norm[:, None] * norm, 1e-9)
     return out**SHARPNESS
 
 

@@ -30,6 +30,14 @@ def test_kernel_counts_all_common_subsequences():
     assert np.allclose(found, [[plain_kernel(a, b) for b in words] for a in words], rtol=1e-4)
 
 
+def test_likeness_is_the_normalised_kernel():
+    words = ["idiot", "idi", "xdixoxt", "table", "aaaa", "zz", "tabletable"]
+    array = np.array([list(w.encode().ljust(16, b"\0")) for w in words], np.uint8)
+    own = [max(plain_kernel(w, w), 1e-9) for w in words]
+    expected = [[plain_kernel(a, b) / (x * y) ** 0.5 for b, y in zip(words[:4], own)] for a, x in zip(words, own)]
+    assert np.allclose(toxicity.likeness(array, array[:4, :7]), np.array(expected) ** toxicity.SHARPNESS, atol=1e-4)
+
+
 def test_disguised_insults_in_held_out_texts(spark):
     # The insults are made up for the test.
     rng = random.Random(4)
