@@ -63,13 +63,19 @@ def find_answered(messages: DataFrame) -> DataFrame:
 def _roots(answers: DataFrame) -> DataFrame:
     """First message of each conversation and how many answers lie between; each
     round doubles the steps taken, so long conversations need few rounds."""
-    reached = answers.select("id", F.coalesce("parent_id", "id").alias("root"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
+    first = answers.where("parent_id is null").select("id", F.col("id").alias("root"), F.lit(0).cast("long").alias("depth"))
+    reached = answers.where("parent_id is not null").select(
+        "id", F.col("parent_id").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("open"))
     while True:
         reached = cut_lineage(reached, "roots")
-        further = reached.select(F.col("id").alias("at"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        if reached.join(further, F.col("root") == F.col("at")).where("more > 0").isEmpty():
-            return reached
-        reached = reached.join(further, F.col("root") == F.col("at")).select("id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+        open_rows = reached.where("open")
+        if open_rows.isEmpty():
+            return first.union(reached.select("id", "root", "depth"))
+        further = reached.select(F.col("id").alias("at"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("open").alias("more_open"))
+        moved = open_rows.join(further, F.col("root") == F.col("at"), "left").select(
+            "id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("more_open", F.lit(False)).alias("open"))
+        reached = reached.where("not open").union(moved)
 
 
 def build_conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
