@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sparkveil.llm import decontamination, host_quality, language, line_dedup, near_duplicates as near, shards, token_files, toxicity
+from sparkveil.llm import byte_pairs, decontamination, host_quality, language, line_dedup, near_duplicates as near, shards, token_files, toxicity
 from sparkveil.session import read_table, scratch_path
 
 
@@ -69,3 +69,12 @@ def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n"), F.sort_array(F.collect_list(F.struct("line", "first_id"))).alias("repeats"))
     return docs.select("doc_id").join(found, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", F.coalesce("n", F.lit(0)).alias("n_repeated_lines"), "repeats.line", F.col("repeats.first_id").alias("first_doc_ids"))
+
+
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents, decode them again, and digest both forms."""
+    ranks = byte_pairs.read_ranks(token_files.default_tokenizer("byte_bpe_50k.tiktoken"))
+    encoded = byte_pairs.encode_documents(read_table(spark, data_dir, "documents"), ranks)
+    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                             F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decode_documents(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
