@@ -26,11 +26,11 @@ from tokenizers import Tokenizer
 from sparkveil.llm import text_bytes as tb
 
 #: Ids in a block, apart from a longer document; bounds a task's memory.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 #: Rounds of pair replacement, and how often a pair must occur in a block.
 ROUNDS, MIN_COUNT = 10, 8
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 #: Bytes of text encoded at once.
 ENCODE_BYTES = 1 << 22
 FILE_SCHEMA = ("part int, block int, doc_ids array<long>, n_ids array<int>, symbol_ends array<int>, "
@@ -39,6 +39,11 @@ FILE_SCHEMA = ("part int, block int, doc_ids array<long>, n_ids array<int>, symb
 _remembered: dict[int, dict[str, bytes]] = {}
 
 
+def _joined(words: pa.Array) -> bytes:
+    """Words without white space, parted by single spaces."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string())), " ")[0].as_buffer().to_pybytes()
+
+
 class WordEncoder:
     """Encodes texts by encoding each different space-separated word once.
 
@@ -61,7 +66,8 @@ class WordEncoder:
             texts = pc.ascii_lower(pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2"))
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        # One long string, split again, is much faster than a Python string from each Arrow value.
+        distinct = _joined(coded.dictionary).decode().split(" ") if len(coded.dictionary) else []
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
@@ -82,18 +88,18 @@ class WordEncoder:
 
 def compress(ids: np.ndarray, end_id: int, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols; rule k defines ``first_symbol + k``) and the shortened sequence."""
-    x, rules = ids.astype(np.uint64), []
+    x, rules = ids.astype(np.uint32), []
     room = 65536 - first_symbol if first_symbol < 65536 else 1 << 20
     for _ in range(ROUNDS):
         if len(x) < 2 or len(rules) >= room:
             break
-        bucket = ((x[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ x[1:] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(46)).astype(np.int64)
+        bucket = (x[:-1] * np.uint32(0x9E3779B1) ^ x[1:] * np.uint32(0xC2B2AE3D)) >> np.uint32(14)
         bucket[(x[:-1] == end_id) | (x[1:] == end_id)] = 1 << 18
         counts = np.bincount(bucket, minlength=(1 << 18) + 1)[:-1]
         # Pairs at least a quarter as frequent as the most frequent are replaced together.
         busy = np.append(counts >= max(MIN_COUNT, counts.max() // 4), False)
         at = np.flatnonzero(busy[bucket])
-        pairs, which, often = np.unique(x[at] << np.uint64(32) | x[at + 1], return_inverse=True, return_counts=True)
+        pairs, which, often = np.unique(x[at].astype(np.uint64) << np.uint64(32) | x[at + 1], return_inverse=True, return_counts=True)
         chosen = np.flatnonzero(often >= MIN_COUNT)
         chosen = np.sort(chosen[np.argsort(-often[chosen], kind="stable")][:room - len(rules)])
         if not len(chosen):
@@ -111,7 +117,7 @@ def compress(ids: np.ndarray, end_id: int, first_symbol: int) -> tuple[np.ndarra
         keep[at[free] + 1] = False
         x = x[keep]
         rules += [(int(p) >> 32, int(p) & 0xFFFFFFFF) for p in pairs[chosen]]
-    return np.array(rules, np.uint32).reshape(-1, 2), x.astype(np.uint32)
+    return np.array(rules, np.uint32).reshape(-1, 2), x
 
 
 def rule_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
