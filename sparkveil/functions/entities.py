@@ -27,10 +27,13 @@ ASCII_AFTER = r"(?![A-Za-z0-9])"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 
+#: Labels joined by single dots; one character at a time, so that a long domain needs no deep stack.
+_DOMAIN = r"(?!\.)(?:(?!\.\.)[A-Za-z0-9.-])+\.[A-Za-z]{2,}"
+
 #: Pattern-tier entity shapes, in matching priority order.
 PATTERNS: dict[str, str] = {
     # local part, '@', dot-separated labels, the last of two or more letters
-    "email_address": r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email_address": r"[A-Za-z0-9._%+-]+@" + _DOMAIN,
     # ddd-dd-dddd
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     # 16 digits, plain or four groups of four joined by one space or one hyphen
@@ -99,7 +102,7 @@ def validate_types(types: tuple[str, ...] | list[str]) -> tuple[str, ...]:
 #: costing time quadratic in the run length.
 LOCAL_PART_BOUND = 256
 LONG_LOCAL_PART = ("[A-Za-z0-9._%+-]{" + str(LOCAL_PART_BOUND + 1) + "}@"
-                   + r"(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
+                   + _DOMAIN)
 
 
 def pattern_for(types=DEFAULT_TYPES, long_local: bool = False) -> str:

@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 
 def _inclusive_cumsum(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    if not len(values):
+        return values
     cs = np.cumsum(values, dtype=np.int64)
     starts = offsets[:-1]
     lens = np.diff(offsets)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparkveil.functions import crypto
-from sparkveil.operators.tokens import token_expr
+from sparkveil.operators.tokens import TokenSpec, token_expr, tokenize
 
 #: Value fields of the persons table, in request order.
 FIELDS = ("name", "email", "phone_number", "ssn", "card_number", "card_expiry",
@@ -197,11 +197,26 @@ def upsert(ops: DataFrame, persons: DataFrame) -> DataFrame:
                     matched.alias("matched"), *cols)
 
 
-def merge_upserts(persons: DataFrame, upserted: DataFrame) -> DataFrame:
-    """The next persons table: matched rows replaced, new rows appended."""
-    keep = persons.join(upserted.select("record_id"), "record_id", "left_anti")
-    new = upserted.select("record_id", "email", *UPSERT_FIELDS)
-    return keep.unionByName(new, allowMissingColumns=True)
+def merge_upserts(persons: DataFrame, upserted: DataFrame, specs: list[TokenSpec], key: bytes) -> DataFrame:
+    """The next persons table, with the stored columns.
+
+    A matched row keeps what the upsert doesn't change, its times of creation and
+    update and the tokens of unchanged values included; new values get new tokens.
+    """
+    new = tokenize(upserted.select("record_id", "email", *UPSERT_FIELDS), specs, key)
+    new = new.select(F.col("record_id").alias("_id"), *(F.col(c).alias(f"_n_{c}") for c in new.columns if c != "record_id"))
+    given = F.col("_id").isNotNull()
+    spec_of = {s.out_col: s.column for s in specs}
+
+    def next_value(c: str) -> Column:
+        if c in spec_of:
+            same = F.col(spec_of[c]).eqNullSafe(F.col(f"_n_{spec_of[c]}")) & F.col("record_id").isNotNull()
+            return F.when(given & ~same, F.col(f"_n_{c}")).otherwise(F.col(c))
+        return F.when(given, F.col(f"_n_{c}")).otherwise(F.col(c)) if f"_n_{c}" in new.columns else F.col(c)
+
+    joined = persons.join(new, F.col("record_id") == F.col("_id"), "full")
+    return joined.select(F.coalesce("record_id", "_id").alias("record_id"),
+                         *(next_value(c).alias(c) for c in persons.columns if c != "record_id"))
 
 
 # --- validation ---------------------------------------------------------------------

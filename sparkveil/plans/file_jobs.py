@@ -89,7 +89,7 @@ def deidentify_xml_files(spark: SparkSession, data_dir: str) -> DataFrame:
     u = S.route(_of_format(spark, data_dir, "xml")).filter(F.col("status") == "SUCCESS")
     recs = S.xml_records(F.col("text"))["record"]
     t = u.select("file_id", F.posexplode(recs).alias("position", "r"))
-    return t.select("file_id", F.col("position").cast("int"), F.col("r._id").alias("id"),
+    return t.select("file_id", F.col("position").cast("int"), rw.rewrite(F.col("r._id")).alias("id"),
                     *[rw.rewrite(F.coalesce(F.col(f"r.{c}"), F.lit(""))).alias(c)
                       for c in ("name", "email", "note")])
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sparkveil.operators import changes as C
 from sparkveil.operators.audit import path_exists
 from sparkveil.operators import records as R
+from sparkveil.plans.token_jobs import PERSON_TOKEN_SPECS
 from sparkveil.session import read_table, token_key
 
 
@@ -83,7 +84,7 @@ def upsert_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_records_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     persons = _persons(spark, data_dir)
     up = R.upsert(_ops(spark, data_dir), persons).persist()
-    R.merge_upserts(persons, up).write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
+    R.merge_upserts(persons, up, PERSON_TOKEN_SPECS, token_key(spark)).write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
     return up
 
 

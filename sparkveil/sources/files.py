@@ -48,11 +48,13 @@ def jsonl_lines(text: Column) -> Column:
 
 
 def json_parses(text: Column) -> Column:
-    return F.try_parse_json(text).isNotNull()
+    """Whether a text is one JSON value; as the only item of an array, text after it is an error too."""
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(text).isNotNull() & items.isNotNull() & F.try_variant_get(items, "$[1]", "string").isNull()
 
 
 def jsonl_parses(text: Column) -> Column:
-    return F.forall(jsonl_lines(text), lambda l: F.try_parse_json(l).isNotNull())
+    return F.forall(jsonl_lines(text), json_parses)
 
 
 #: XML record shape of uploaded collections: ``<record id=...>`` rows.
@@ -63,7 +65,7 @@ XML_SCHEMA = ("record array<struct<_id string, name string, email string, note s
 def xml_records(text: Column) -> Column:
     """Parsed document: struct of ``record`` array and ``_corrupt_record``."""
     return F.from_xml(text, XML_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                         "mode": "PERMISSIVE"})
+                                         "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"})
 
 
 def xml_parses(text: Column) -> Column:
@@ -97,21 +99,22 @@ def route(df: DataFrame, path_col: str = "path", content_col: str = "content") -
 # --- CSV ---------------------------------------------------------------------------
 
 #: One CSV record: unquoted characters or quoted fields (which may hold line breaks).
-CSV_RECORD = r'(?:[^"\r\n]|"(?:[^"]|"")*")+'
+#: Repetitions here and below are possessive, so a long value needs no deep stack.
+CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
 
 
 def csv_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(CSV_RECORD), 0)
 
 
-#: One field of a CSV record (group 1): a quoted field or a run without commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+#: One field (group 1) after a comma: a quoted field or a run without commas.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def csv_fields(record: Column) -> Column:
     """A CSV record as an array of fields, quotes removed and doubled quotes
     undone; empty fields are ''."""
-    raw = F.regexp_extract_all(record, F.lit(CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"'), F.regexp_replace(F.substr(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
 
@@ -125,7 +128,7 @@ def csv_quote(field: Column) -> Column:
 # --- JSON ---------------------------------------------------------------------------
 
 #: A JSON string literal.
-JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def json_decode_string(lit: Column) -> Column:
@@ -150,6 +153,6 @@ def json_string_tokens(text: Column):
 
 # --- XML ----------------------------------------------------------------------------
 
-#: Element text between tags, and attribute values (double or single quoted).
-XML_TEXT = r"(?<=>)[^<]+(?=<)"
+#: Element text between tags or in a CDATA section, and attribute values (double or single quoted).
+XML_TEXT = r"(?<=<!\[CDATA\[)(?:[^\]]++|\](?!\]>))++|(?<=>)[^<]+(?=<)"
 XML_ATTR = r"(?<==\")[^\"]*(?=\")|(?<==')[^']*(?=')"
