@@ -53,6 +53,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs one worker per core already; the library's own threads would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.folds = '"Lowercase"' in definition
