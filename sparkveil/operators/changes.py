@@ -54,7 +54,7 @@ def _with_known(req: DataFrame, persons: DataFrame) -> DataFrame:
 
 # --- transactional batches ------------------------------------------------------------
 
-def apply_batches(ops: DataFrame, persons: DataFrame, max_rounds: int = 50):
+def apply_batches(ops: DataFrame, persons: DataFrame):
     """Run batches of mixed requests, in order, each all-or-nothing unless it
     continues on error.
 
@@ -89,8 +89,9 @@ def apply_batches(ops: DataFrame, persons: DataFrame, max_rounds: int = 50):
 
     applied_dels = base.filter("_is_del").select("record_id", "_brank")   # optimistic start
     applied_star = base.filter("_is_star").select("_brank")
-    outcome = None
-    for _ in range(max_rounds):
+    # a batch is settled once all before it are, so every round settles one at least
+    changed = 1
+    while changed:
         prior_id = applied_dels.groupBy("record_id").agg(F.min("_brank").alias("_pdel"))
         prior_star = applied_star.agg(F.min("_brank").alias("_pstar"))
         e = base.join(prior_id, "record_id", "left").crossJoin(prior_star)
@@ -114,10 +115,6 @@ def apply_batches(ops: DataFrame, persons: DataFrame, max_rounds: int = 50):
                    + new_star.exceptAll(applied_star).limit(1).count()
                    + applied_star.exceptAll(new_star).limit(1).count())
         applied_dels, applied_star, outcome = new_dels, new_star, e
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("batch outcomes did not settle")
 
     report = outcome.select("request_index", "batch_id", "method", "applied", "error")
     order = F.struct(F.col("_brank").alias("b"), F.col("request_index").alias("r"))
@@ -132,23 +129,26 @@ def _fold_state(persons: DataFrame, applied: DataFrame) -> DataFrame:
     survivors = (persons.join(deleted, "record_id", "left_anti")
                  .crossJoin(last_star).filter(F.col("_star").isNull()).drop("_star"))
     puts = applied.filter(F.col("method") == "PUT")
-    upd = puts.groupBy("record_id").agg(
-        *[F.max(F.when(R.fcol(f).isNotNull(), F.struct(F.col("_order"), R.fcol(f).alias("v"))))["v"]
-          .alias(f"_u_{f}") for f in R.FIELDS],
-        F.max(F.struct(F.col("_order"), F.col("received_at").alias("v")))["v"].alias("_u_at"))
-    s = survivors.join(upd, "record_id", "left")
-    cols = []
-    for f in R.FIELDS:
-        new = F.col(f"_u_{f}")
-        if f == "date_of_birth":
-            new = F.when(R.valid_date(new), F.try_to_date(new, "yyyy-MM-dd"))
-        cols.append(F.coalesce(new, F.col(f)).alias(f))
-    kept = s.select("record_id", *cols, F.coalesce("_u_at", "updated_at").alias("updated_at"))
+    kept = _updated(survivors, puts, "_order")
     posts = (applied.filter(F.col("method") == "POST").crossJoin(last_star)
              .filter(F.col("_star").isNull() | (F.col("_order") > F.col("_star"))))
     created = posts.select(R.new_record_id("persons", F.col("request_index")).alias("record_id"),
-                           *R.record_values(posts), F.col("received_at").alias("updated_at"))
-    return kept.unionByName(created)
+                           *R.record_values(posts), F.col("received_at").alias("created_at"),
+                           F.col("received_at").alias("updated_at"))
+    return kept.unionByName(created.select(*[c for c in created.columns if c in kept.columns]), allowMissingColumns=True)
+
+
+def _updated(state: DataFrame, updates: DataFrame, order: str) -> DataFrame:
+    """Rows after their updates: each field has the value of the last update
+    that gives one.  A token stays with its value and is NULL after a change."""
+    upd = updates.groupBy("record_id").agg(
+        *[F.max(F.when(R.fcol(f).isNotNull(), F.struct(F.col(order), R.fcol(f).alias("v"))))["v"]
+          .alias(f"_u_{f}") for f in R.FIELDS],
+        F.max(F.struct(F.col(order), F.col("received_at").alias("v")))["v"].alias("_u_at"))
+    return state.join(upd, "record_id", "left").select(
+        "record_id", *[F.coalesce(R.typed(f, F.col(f"_u_{f}")), F.col(f)).alias(f) for f in R.FIELDS],
+        *[R.kept_token(f, F.col(f"_u_{f}")) for f in R.FIELDS if f"{f}_token" in state.columns],
+        *[c for c in state.columns if c == "created_at"], F.coalesce("_u_at", "updated_at").alias("updated_at"))
 
 
 # --- change log with upserts ---------------------------------------------------------------
@@ -230,24 +230,12 @@ def apply_changes(ops: DataFrame, persons: DataFrame):
     # a created record lives until the next '*'
     last_star = star_times.agg(F.max("_st").alias("_lstar"))
     created = (creates.select(R.new_record_id("persons", F.col("_ri")).alias("record_id"), "_ri",
-                              *R.record_values(creates), F.col("received_at").alias("updated_at"))
+                              *R.record_values(creates), F.col("received_at").alias("created_at"),
+                              F.col("received_at").alias("updated_at"))
                .crossJoin(last_star)
                .filter(F.col("_lstar").isNull() | (F.col("_ri") > F.col("_lstar"))).drop("_lstar"))
-    initial = (persons.join(life.filter(F.col("_end") < BIG).select("record_id"), "record_id", "left_anti")
-               .select("record_id", *R.FIELDS, "updated_at"))
-    state = initial.unionByName(created.drop("_ri"))
-    upd = updates.groupBy("record_id").agg(
-        *[F.max(F.when(R.fcol(f).isNotNull(), F.struct(F.col("_ri"), R.fcol(f).alias("v"))))["v"]
-          .alias(f"_u_{f}") for f in R.FIELDS],
-        F.max(F.struct(F.col("_ri"), F.col("received_at").alias("v")))["v"].alias("_u_at"))
-    s = state.join(upd, "record_id", "left")
-    cols = []
-    for f in R.FIELDS:
-        new = F.col(f"_u_{f}")
-        if f == "date_of_birth":
-            new = F.when(R.valid_date(new), F.try_to_date(new, "yyyy-MM-dd"))
-        cols.append(F.coalesce(new, F.col(f)).alias(f))
-    final = s.select("record_id", *cols, F.coalesce("_u_at", "updated_at").alias("updated_at"))
+    initial = persons.join(life.filter(F.col("_end") < BIG).select("record_id"), "record_id", "left_anti")
+    final = _updated(initial.unionByName(created.select(*[c for c in created.columns if c in initial.columns]), allowMissingColumns=True), updates, "_ri")
     other_tables = (R.dedupe(ops.filter(F.col("table_name") != "persons"))
                     .select("request_index", F.lit("unknown table").alias("error")))
     failures = j.filter(~ok).select("request_index", "error").unionByName(other_tables)

@@ -119,6 +119,20 @@ def with_tokens(df: DataFrame, persons: DataFrame, key: bytes, fields=("email",
     return out
 
 
+def fill_tokens(state: DataFrame, persons: DataFrame, key: bytes, fields=("email", "ssn", "card_number")) -> DataFrame:
+    """Give every value of a tokenized column of the next table a token: its
+    row's own, else the one that stored rows bind to the value, else a new one."""
+    own = state.withColumnsRenamed({f"{f}_token": f"_own_{f}" for f in fields})
+    out = with_tokens(own, persons, key, fields, value_prefix="")
+    return out.withColumns({f"{f}_token": F.when(F.col(f).isNotNull(), F.coalesce(f"_own_{f}", f"{f}_token")) for f in fields}) \
+        .select(*persons.columns)
+
+
+def kept_token(field: str, new: Column, old_prefix: str = "") -> Column:
+    """The stored token of a field, as long as no new value replaces the stored one."""
+    return F.when(new.isNull() | (new == F.col(f"{old_prefix}{field}")), F.col(f"{field}_token")).alias(f"{field}_token")
+
+
 # --- inserts -------------------------------------------------------------------------
 
 def persons_posts(ops: DataFrame) -> DataFrame:
@@ -436,13 +450,9 @@ def ingest_state(ops: DataFrame, persons: DataFrame, report: DataFrame) -> DataF
     old = persons.select("record_id", *[F.col(f).alias(f"_o_{f}") for f in FIELDS], "created_at",
                          "email_token", "ssn_token", "card_number_token")
     j = agg.join(old, "record_id", "left")
-    cols = []
-    for f in FIELDS:
-        new = F.col(f"_n_{f}")
-        if f == "date_of_birth":
-            new = F.when(valid_date(new), F.try_to_date(new, "yyyy-MM-dd"))
-        cols.append(F.coalesce(new, F.col(f"_o_{f}")).alias(f))
-    changed = j.select("record_id", *cols, F.coalesce("created_at", "_at").alias("created_at"),
+    cols = [F.coalesce(typed(f, F.col(f"_n_{f}")), F.col(f"_o_{f}")).alias(f) for f in FIELDS]
+    tokens = [kept_token(f, F.col(f"_n_{f}"), "_o_") for f in ("email", "ssn", "card_number")]
+    changed = j.select("record_id", *cols, *tokens, F.coalesce("created_at", "_at").alias("created_at"),
                        F.col("_at").alias("updated_at"))
     keep = persons.join(changed.select("record_id"), "record_id", "left_anti")
     return keep.unionByName(changed, allowMissingColumns=True)

@@ -60,13 +60,13 @@ def insert_continue_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_continue_on_error_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write valid rows to the table and invalid ones to a quarantine output."""
-    ops = _ops(spark, data_dir)
+    """Write the table with the valid rows, and the invalid ones to a quarantine output."""
+    ops, persons = _ops(spark, data_dir), _persons(spark, data_dir)
     report = R.insert_continue(ops).persist()
-    R.inserted_rows(ops, report.withColumns({"email_token": F.lit(None).cast("string"),
-                                             "ssn_token": F.lit(None).cast("string"),
-                                             "card_number_token": F.lit(None).cast("string")})) \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "persons_additions"))
+    no_tokens = {f"{f}_token": F.lit(None).cast("string") for f in ("email", "ssn", "card_number")}
+    rows = R.inserted_rows(ops, report.withColumns(no_tokens))
+    R.fill_tokens(persons.unionByName(rows), persons, token_key(spark)) \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
     bad = report.filter(F.col("error").isNotNull()).drop("record_id").join(R.dedupe(ops), "request_index")
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     return report
@@ -109,21 +109,13 @@ def insert_many_tables_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     and upserted rows, and cards built from its requests."""
     ops, persons = _ops(spark, data_dir), _persons(spark, data_dir)
     report = R.insert_many(ops, persons).persist()
+    R.fill_tokens(R.ingest_state(ops, persons, report), persons, token_key(spark)) \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
     ok = report.filter(F.col("error").isNull()).select("request_index", "record_id")
-    body = R.dedupe(ops).drop("record_id").join(ok, "request_index")
-    for table, existing in (("persons", persons), ("cards", None)):
-        rows = body.filter(F.col("table_name") == table)
-        latest = rows.groupBy("record_id").agg(*[R._latest_non_null(f).alias(f"_n_{f}") for f in R.FIELDS])
-        if existing is not None:
-            old = existing.select("record_id", *[F.col(f).alias(f"_o_{f}") for f in R.FIELDS])
-            merged = latest.join(old, "record_id", "left").select(
-                "record_id", *[F.coalesce(R.typed(f, F.col(f"_n_{f}")), F.col(f"_o_{f}")).alias(f)
-                               for f in R.FIELDS])
-            out = existing.join(merged.select("record_id"), "record_id", "left_anti") \
-                .unionByName(merged, allowMissingColumns=True)
-        else:
-            out = latest.select("record_id", *[R.typed(f, F.col(f"_n_{f}")).alias(f) for f in R.FIELDS])
-        out.write.mode("overwrite").parquet(os.path.join(out_dir, table))
+    cards = R.dedupe(ops.filter((F.col("method") == "POST") & (F.col("table_name") == "cards"))).drop("record_id")
+    cards.join(ok, "request_index").groupBy("record_id") \
+        .agg(*[R.typed(f, R._latest_non_null(f)).alias(f) for f in R.FIELDS]) \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "cards"))
     return report
 
 
@@ -154,8 +146,9 @@ def apply_record_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_record_batch_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    report, state = C.apply_batches(_ops(spark, data_dir), _persons(spark, data_dir))
-    state.write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
+    persons = _persons(spark, data_dir)
+    report, state = C.apply_batches(_ops(spark, data_dir), persons)
+    R.fill_tokens(state, persons, token_key(spark)).write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
     # responses in request order (within a batch, request order is index order)
     report.orderBy("request_index").write.mode("overwrite").parquet(os.path.join(out_dir, "responses"))
     return report
@@ -178,7 +171,7 @@ def vault_apply_changes_job(spark: SparkSession, data_dir: str, out_dir: str,
     ``failures/step=<k>``; the step is committed once both are written.
     """
     ops = _ops(spark, data_dir)
-    state = _persons(spark, data_dir).select("record_id", *R.FIELDS, "updated_at")
+    state = _persons(spark, data_dir)
     bounds = ops.agg(F.min("request_index").alias("lo"), F.max("request_index").alias("hi")).first()
     if bounds["lo"] is None:
         return state
@@ -192,7 +185,7 @@ def vault_apply_changes_job(spark: SparkSession, data_dir: str, out_dir: str,
         step = ops.filter((F.col("request_index") >= k * requests_per_step)
                           & (F.col("request_index") < (k + 1) * requests_per_step))
         nxt, failures = C.apply_changes(step, state)
-        nxt.write.mode("overwrite").parquet(state_path)
+        R.fill_tokens(nxt, state, token_key(spark)).write.mode("overwrite").parquet(state_path)
         failures.write.mode("overwrite").parquet(os.path.join(out_dir, "failures", f"step={k:010d}"))
         spark.createDataFrame([(k,)], "step long").write.mode("overwrite").json(done)
         state = spark.read.parquet(state_path)
@@ -221,9 +214,7 @@ def vault_ingest_batch_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     persons = _persons(spark, data_dir)
     report = R.ingest(ops, persons).persist()
     state = R.ingest_state(ops, persons, report)
-    state = R.with_tokens(state.drop("email_token", "ssn_token", "card_number_token"), persons,
-                          token_key(spark), value_prefix="")
-    state = state.persist()
+    state = R.fill_tokens(state, persons, token_key(spark)).persist()
     known = read_table(spark, data_dir, "token_map").select("token")
     new_tokens = state.select(F.explode(F.array(*[
         F.struct(F.col(f"{f}_token").alias("token"), F.lit(f).alias("column_group"), F.col(f).alias("value"))

@@ -13,7 +13,7 @@ WRITERS = [
     (record_jobs.insert_many_tables_job, {"cards", "persons"}),
     (record_jobs.apply_record_batch_job, {"persons", "responses"}),
     (record_jobs.insert_records_job, {"persons", "token_map_additions"}),
-    (record_jobs.insert_continue_on_error_job, {"persons_additions", "quarantine"}),
+    (record_jobs.insert_continue_on_error_job, {"persons", "quarantine"}),
     (record_jobs.upsert_records_job, {"persons"}),
     (record_jobs.delete_records_job, {"persons", "token_map"}),
     (record_jobs.vault_ingest_batch_job, {"persons", "quarantine", "token_map_additions"}),

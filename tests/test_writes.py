@@ -9,7 +9,7 @@ import pytest
 
 from sparkveil.operators import records as R
 from sparkveil.operators import views as V
-from sparkveil.plans import read_jobs
+from sparkveil.plans import read_jobs, record_jobs
 
 from . import sequential
 
@@ -139,3 +139,24 @@ def test_multi_table_requests(spark, sf001):
             if key[1] is not None:
                 shared.setdefault(key, set()).add(g.record_id)
     assert all(len(v) == 1 for v in shared.values())
+
+
+@pytest.mark.parametrize("job", [record_jobs.insert_many_tables_job, record_jobs.insert_continue_on_error_job,
+                                 record_jobs.apply_record_batch_job, record_jobs.vault_ingest_batch_job],
+                         ids=lambda job: job.__name__)
+def test_written_persons_keep_their_columns_and_tokens(spark, sf001, tmp_out, job):
+    stored = spark.read.parquet(os.path.join(sf001, "vault_persons.parquet"))
+    job(spark, sf001, tmp_out)
+    written = spark.read.parquet(os.path.join(tmp_out, "persons"))
+    assert written.columns == stored.columns
+    before = {r.record_id: r for r in stored.collect()}
+    rows = written.collect()
+    assert rows and len({r.record_id for r in rows}) == len(rows)
+    for r in rows:
+        old = before.get(r.record_id)
+        assert r.created_at is not None
+        assert old is None or r.created_at == old.created_at
+        for f in ("email", "ssn", "card_number"):
+            assert (r[f] is None) == (r[f"{f}_token"] is None)
+            if old is not None and old[f] == r[f] and old[f"{f}_token"]:
+                assert r[f"{f}_token"] == old[f"{f}_token"]
