@@ -30,10 +30,40 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 #: Labels joined by single dots; one character at a time, so that a long domain needs no deep stack.
 _DOMAIN = r"(?!\.)(?:(?!\.\.)[A-Za-z0-9.-])+\.[A-Za-z]{2,}"
 
-#: Pattern-tier entity shapes, in matching priority order.
+# Calendar dates that exist, 29 February in leap years only.
+_LEAP_YEAR = r"(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+_ISO_DATE = (r"(?:[0-9]{4}-(?:(?:0[13578]|1[02])-(?:0[1-9]|[12][0-9]|3[01])|(?:0[469]|11)-(?:0[1-9]|[12][0-9]|30)"
+             r"|02-(?:0[1-9]|1[0-9]|2[0-8]))|" + _LEAP_YEAR + r"-02-29)")
+_DAY_FIRST_DATE = (r"(?:(?:(?:0[1-9]|[12][0-9]|3[01])/(?:0[13578]|1[02])|(?:0[1-9]|[12][0-9]|30)/(?:0[469]|11)"
+                   r"|(?:0[1-9]|1[0-9]|2[0-8])/02)/[0-9]{4}|29/02/" + _LEAP_YEAR + ")")
+_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+
+#: Pattern-tier entity shapes, in matching priority order: of two types that
+#: can begin at one place, the one with the longer spans comes first.
 PATTERNS: dict[str, str] = {
+    "url": r"(?i:https?)://[^ \t\n\x0B\f\r]*[A-Za-z0-9/]",
     # local part, '@', dot-separated labels, the last of two or more letters
     "email_address": r"[A-Za-z0-9._%+-]+@" + _DOMAIN,
+    # a run of name characters up to its last known extension
+    "filename": r"(?<![A-Za-z0-9_.-])[A-Za-z0-9_.-]+\.(?i:pdf|docx|xlsx|csv|txt|jpg|png)",
+    # two dates in one layout
+    "date_interval": f"{_ISO_DATE}(?: to | until | and ){_ISO_DATE}|{_DAY_FIRST_DATE}(?: to | until | and ){_DAY_FIRST_DATE}",
+    "date": f"{_ISO_DATE}|{_DAY_FIRST_DATE}",
+    "phone_number": (r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}|\([0-9]{3}\) [0-9]{3} [0-9]{4}"
+                     r"|[0-9]{3}-[0-9]{3}-[0-9]{4}|\+1[0-9]{10}"),
+    # IBAN without spaces; its check digits are tested as well (see iban_is_valid)
+    "bank_account": r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}",
+    # 17 digits and capitals other than I, O and Q, at least one of each
+    "vehicle_id": r"(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-HJ-NPR-Z0-9]{17}",
+    # latitude within 90 and longitude within 180 degrees, two or more decimals
+    "location_coordinate": (r"-?(?:0?[0-8]?[0-9]\.[0-9]{2,}|0?90\.0{2,}), ?"
+                            r"-?(?:(?:0?[0-9]{1,2}|1[0-7][0-9])\.[0-9]{2,}|180\.0{2,})"),
+    "time": r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?",
+    "money": r"[$\u20ac\u00a3](?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]{2})?",
+    "dose": _NUMBER + " ?(?i:mg|mcg|g|ml)",
+    "duration": r"[0-9]+ (?i:minute|hour|day|week|month|year)(?i:s)?",
+    "statistics": _NUMBER + " ?%",
+    "blood_type": r"(?:AB|A|B|O)[+-]",
     # ddd-dd-dddd
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     # 16 digits, plain or four groups of four joined by one space or one hyphen
@@ -42,6 +72,10 @@ PATTERNS: dict[str, str] = {
     "ip_address": _OCTET + r"(?:\." + _OCTET + r"){3}",
 }
 
+#: Groups of types that belong together.
+CONTACT_TYPES = ("phone_number", "date", "time", "url", "money")
+ASSET_TYPES = ("bank_account", "vehicle_id", "location_coordinate", "filename")
+CLINICAL_TYPES = ("dose", "duration", "date_interval", "blood_type", "statistics")
 #: The four types the text jobs use by default.
 DEFAULT_TYPES = ("email_address", "ssn", "credit_card", "ip_address")
 
@@ -77,6 +111,28 @@ CUES: dict[str, tuple[str, str]] = {
 }
 
 
+_MONTHS = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_STREET = r"[0-9]+ \p{L}+ (?:Street|Road|Lane|Avenue)"
+_ZIP = "[0-9]{5}(?:-[0-9]{4})?"
+
+#: Documents, memberships, addresses and date parts: a cue (a pattern, any
+#: case) and the value right behind it.  Spans of different types may overlap.
+DOCUMENT_CUES: dict[str, tuple[str, str]] = {
+    "passport_number": (r"passport no\. ", "[A-Z][0-9]{7,9}"),
+    "driver_license": ("driver license ", "[A-Z][0-9]{6,8}"),
+    "healthcare_number": (r"health insurance no\. ", "[A-Z][0-9]{9}"),
+    "organization_id": ("company id ", "[A-Za-z]+-[0-9]+"),
+    "medical_code": ("ICD ", r"[A-Z][0-9]{2}(?:\.[0-9]{1,2})?"),
+    "numerical_pii": ("member number ", "[0-9]{5,12}"),
+    "location_address_street": ("lives at ", _STREET),
+    "location_zip": ("ZIP ", _ZIP),
+    "location_address": ("lives at ", f"{_STREET}, ZIP {_ZIP}"),
+    "month": ("(?:in|since) ", _MONTHS),
+    "year": (f"(?:in|since) (?-i:{_MONTHS}) ", "[0-9]{4}"),
+    "day": ("(?:on|every) ", "(?:Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday)"),
+}
+
+
 def validate_types(types: tuple[str, ...] | list[str]) -> tuple[str, ...]:
     """Refuse unknown names and types without a pattern, before any job runs."""
     if not types:
@@ -87,7 +143,7 @@ def validate_types(types: tuple[str, ...] | list[str]) -> tuple[str, ...]:
         if t not in ALL_ENTITY_TYPES:
             raise ValueError(f"unknown entity type {t!r}")
         if t == "all":
-            out.extend(DEFAULT_TYPES)
+            out.extend(PATTERNS)
             continue
         if t not in PATTERNS:
             raise ValueError(f"entity type {t!r} has no pattern detector")
@@ -133,7 +189,7 @@ def chosen(text: Column, types, build) -> Column:
 
 #: Characters every match of a type must contain somewhere; a text without
 #: any of them cannot hold a span, so the full expression is skipped for it.
-ANCHORS = {"email_address": "@", "ssn": "[0-9]", "credit_card": "[0-9]", "ip_address": "[0-9]"}
+ANCHORS = {t: "[0-9]" for t in PATTERNS} | {"email_address": "@", "url": ":", "filename": ".", "blood_type": "[+-]"}
 
 # Sentinels (private-use code points) that mark matches for a one-pass split.
 _OPEN, _CLOSE = "\ue000", "\ue001"
@@ -211,13 +267,22 @@ def splice(gaps: Column, replacements: Column) -> Column:
 def span_structs(gaps: Column, matches: Column, types=DEFAULT_TYPES) -> Column:
     """array<struct<entity, value, start_index, end_index>> of the spans."""
     starts = starts_of(gaps, matches)
-    return F.zip_with(
+    spans = F.zip_with(
         matches, starts,
         lambda m, s: F.struct(
             _classify(m, types).alias("entity"),
             m.alias("value"),
             s.alias("start_index"),
             (s + F.length(m)).cast("int").alias("end_index")))
+    return F.filter(spans, lambda s: s["entity"].isNotNull())
+
+
+def iban_is_valid(value: Column) -> Column:
+    """Whether an account number's check digits are right: with its first four
+    characters moved to the end and letters read as 10 to 35, it leaves 1 modulo 97."""
+    moved = F.concat(F.substring(value, 5, 40), F.substring(value, 1, 4))
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: (
+        (rest * F.when(c.rlike("[A-Z]"), 100).otherwise(10) + F.coalesce(F.conv(c, 36, 10).cast("int"), F.lit(0))) % 97)) == 1
 
 
 def _classify(m: Column, types) -> Column:
@@ -225,12 +290,14 @@ def _classify(m: Column, types) -> Column:
     expr = None
     for t in types:
         cond = m.rlike(f"^(?:{PATTERNS[t]})$")
+        if t == "bank_account":
+            cond = cond & iban_is_valid(m)
         expr = F.when(cond, F.lit(t.upper())) if expr is None else expr.when(cond, F.lit(t.upper()))
     return expr
 
 
 def labels(matches: Column, types=DEFAULT_TYPES) -> Column:
-    """Upper-case type of every match."""
+    """Upper-case type of every match; NULL if its check digits are wrong."""
     return F.transform(matches, lambda m: _classify(m, types))
 
 

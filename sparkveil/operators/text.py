@@ -87,7 +87,7 @@ def annotate(df: DataFrame, text_col: str, opts: DeidOptions) -> DataFrame:
         k = F.when(_any_rlike(m, opts.restrict_regex, True), F.lit("restricted")).otherwise(fmt)
         if opts.allow_regex:
             k = F.when(_any_rlike(m, opts.allow_regex, False), F.lit("plain")).otherwise(k)
-        return k
+        return F.when(t.isNull(), F.lit("plain")).otherwise(k)
 
     out = out.withColumn("_kinds", F.zip_with("_matches", "_types", kind))
     # counters number distinct values among spans that use the counter format
@@ -182,6 +182,11 @@ def detect(df: DataFrame, key_col: str, text_col: str, types=E.DEFAULT_TYPES) ->
             .select(key_col, F.inline(F.col("s")), "error"))
 
 
+def find_spans(df: DataFrame, key_col: str, text_col: str, types=E.DEFAULT_TYPES) -> DataFrame:
+    """The spans of :func:`detect` alone, without rows for blank texts."""
+    return detect(df, key_col, text_col, types).filter(F.col("entity").isNotNull()).drop("error")
+
+
 # --- re-identification -----------------------------------------------------
 
 @dataclass(frozen=True)
@@ -325,3 +330,23 @@ def detect_cues(df: DataFrame, key_col: str, text_col: str, types=None) -> DataF
            .select(key_col, F.inline(spans)))
     # a date of birth must be a real calendar date
     return out.filter((F.col("entity") != "DOB") | F.try_to_date("value", "yyyy-MM-dd").isNotNull())
+
+
+def detect_documents(df: DataFrame, key_col: str, text_col: str, types=tuple(E.DOCUMENT_CUES)) -> DataFrame:
+    """Document numbers, addresses and date parts behind their cues, one row
+    per span: key, entity, value, start_index, end_index.
+
+    A cue never follows a letter or digit, and no ASCII letter or digit
+    follows a value.  Each type is looked for by itself, as a street is also
+    part of an address.
+    """
+    text = F.col(text_col)
+
+    def spans(kind: str) -> Column:
+        cue, value = E.DOCUMENT_CUES[kind]
+        found = E.find(text, rf"(?<=(?<![\p{{L}}\p{{N}}])(?i:{cue}))(?:{value}){E.ASCII_AFTER}")
+        return F.zip_with(found.matches, E.starts_of(found.gaps, found.matches), lambda m, s: F.struct(
+            F.lit(kind.upper()).alias("entity"), m.alias("value"), s.alias("start_index"),
+            (s + F.length(m)).cast("int").alias("end_index")))
+
+    return df.select(key_col, text_col).filter(~E.is_blank(text)).select(key_col, F.inline(F.concat(*map(spans, types))))

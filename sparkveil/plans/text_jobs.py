@@ -34,6 +34,26 @@ def detect_cue_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.detect_cues(_notes(spark, data_dir), "note_id", "text")
 
 
+def detect_contact_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone numbers, dates, times, web addresses and amounts of money in every note."""
+    return T.find_spans(_notes(spark, data_dir), "note_id", "text", E.CONTACT_TYPES)
+
+
+def detect_asset_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank accounts, vehicle ids, coordinates and file names in every case report."""
+    return T.find_spans(read_table(spark, data_dir, "reports"), "report_id", "text", E.ASSET_TYPES)
+
+
+def detect_clinical_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses, durations, date intervals, blood types and percentages in every case report."""
+    return T.find_spans(read_table(spark, data_dir, "reports"), "report_id", "text", E.CLINICAL_TYPES)
+
+
+def detect_identity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passport, licence and member numbers, addresses and date parts in every case report."""
+    return T.detect_documents(read_table(spark, data_dir, "reports"), "report_id", "text")
+
+
 def detect_dictionary_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names, places, drugs and other shapeless entities from the term table."""
     return D.find_terms(_notes(spark, data_dir), "note_id", "text",
