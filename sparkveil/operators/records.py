@@ -175,6 +175,23 @@ def insert_continue(ops: DataFrame) -> DataFrame:
                         .alias("record_id"), "error")
 
 
+def insert_homogeneous(ops: DataFrame) -> DataFrame:
+    """Insert calls whose records must all give the same fields.
+
+    A batch's requests without an upsert column form one call, those with one
+    another, which is refused.  Report per call: batch_id, with_upsert, requests,
+    differing_fields (given by some requests only) and error.
+    """
+    posts = persons_posts(ops)
+    calls = posts.groupBy("batch_id", F.col("upsert").isNotNull().alias("with_upsert")).agg(
+        F.count("*").alias("requests"), F.max(any_empty()).alias("_empty"), *[F.count(fcol(f)).alias(f"_n_{f}") for f in FIELDS])
+    differing = F.filter(F.array(*[F.when(F.col(f"_n_{f}").between(1, F.col("requests") - 1), F.lit(f)) for f in sorted(FIELDS)]),
+                         lambda f: f.isNotNull())
+    return calls.select("batch_id", "with_upsert", "requests", differing.alias("differing_fields"),
+                        F.when(F.col("with_upsert"), "upsert not supported").when(F.col("_empty"), "empty value")
+                        .when(F.size(differing) > 0, "fields differ").alias("error"))
+
+
 def _latest_non_null(field: str) -> Column:
     """Value of the highest request index that gives the field (partial-aggregatable)."""
     return F.max(F.when(fcol(field).isNotNull(), F.struct(F.col("request_index"), fcol(field).alias("v"))))["v"]
@@ -456,3 +473,21 @@ def ingest_state(ops: DataFrame, persons: DataFrame, report: DataFrame) -> DataF
                        F.col("_at").alias("updated_at"))
     keep = persons.join(changed.select("record_id"), "record_id", "left_anti")
     return keep.unionByName(changed, allowMissingColumns=True)
+
+
+# --- fields with a time to live ----------------------------------------------------------------
+
+def expire_field(persons: DataFrame, field: str, as_of: str, days: int) -> DataFrame:
+    """The table with a field and its token cleared where the row's last update
+    is ``days`` or more before ``as_of``; ``expired`` tells where that cleared anything."""
+    due = F.coalesce(F.col("updated_at") + F.make_dt_interval(days=F.lit(days)) <= F.to_timestamp_ntz(F.lit(as_of)), F.lit(False))
+    held = F.col(field).isNotNull() | F.col(f"{field}_token").isNotNull()
+    rows = persons.dropDuplicates().withColumns({"_due": due, "expired": due & held})
+    return rows.withColumns({c: F.when(~F.col("_due"), F.col(c)) for c in (field, f"{field}_token")}).drop("_due")
+
+
+def drop_cleared_tokens(token_map: DataFrame, before: DataFrame, after: DataFrame, field: str) -> DataFrame:
+    """The token map without a field's tokens that rows held before and none holds after."""
+    token = F.col(f"{field}_token").alias("_gone")
+    gone = before.select(token).filter("_gone is not null").distinct().join(after.select(token).distinct(), "_gone", "left_anti")
+    return token_map.join(gone, (F.col("token") == F.col("_gone")) & (F.col("column_group") == field), "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkveil.functions.entities import ASCII_AFTER, ASCII_BEFORE, PATTERNS
 from sparkveil.operators import audit as A
 from sparkveil.session import read_table
 
@@ -124,3 +125,30 @@ def audit_log_search(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("context_actor").alias("actor"), F.col("request_timestamp").alias("timestamp"),
                     F.col("request_vault_id").alias("vault_id"), F.col("response_code").alias("code"),
                     "resource_ids")
+
+
+def audit_refused_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of refused calls per actor, and whether the actor got through soon after."""
+    return A.refused_bursts(_log(spark, data_dir))
+
+
+def subject_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything held about each stored person: notes, mentions of the SSN in
+    notes, files, requests, and accesses to the record or its tokens."""
+    persons = read_table(spark, data_dir, "vault_persons").filter(F.col("record_id").isNotNull())
+    notes = read_table(spark, data_dir, "notes")
+
+    def held(table: DataFrame, source: str, item: str, at: str, key=F.col("record_id")) -> DataFrame:
+        return table.select(key.alias("key"), F.lit(source).alias("source"), F.col(item).cast("string").alias("item_id"), F.col(at).alias("at"))
+
+    by_id = held(notes, "note", "note_id", "created_at") \
+        .unionByName(held(read_table(spark, data_dir, "file_uploads"), "file", "file_id", "uploaded_at")) \
+        .unionByName(held(read_table(spark, data_dir, "record_ops"), "request", "request_index", "received_at"))
+    ssn = f"{ASCII_BEFORE}{PATTERNS['ssn']}{ASCII_AFTER}"
+    mentions = held(notes, "mention", "note_id", "created_at", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ssn), 0))))
+    accesses = held(_log(spark, data_dir), "access", "context_change_id", "request_timestamp", F.explode("resource_ids"))
+    ids = persons.select("record_id", F.col("record_id").alias("key")).distinct()
+    numbers = persons.select("record_id", F.col("ssn").alias("key")).distinct()
+    names = persons.select("record_id", F.explode(F.array("record_id", "email_token", "ssn_token", "card_number_token")).alias("key")).distinct()
+    found = [items.join(keys, "key") for items, keys in ((by_id, ids), (mentions, numbers), (accesses, names))]
+    return found[0].unionByName(found[1]).unionByName(found[2]).select("record_id", "source", "item_id", "at").distinct()

@@ -72,6 +72,40 @@ def insert_continue_on_error_job(spark: SparkSession, data_dir: str, out_dir: st
     return report
 
 
+def insert_homogeneous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert calls that declare all their records to have the same fields."""
+    return R.insert_homogeneous(_ops(spark, data_dir))
+
+
+def insert_homogeneous_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the persons table with the records of all accepted calls."""
+    ops, persons = _ops(spark, data_dir), _persons(spark, data_dir)
+    report = R.insert_homogeneous(ops)
+    calls = report.filter(F.col("error").isNull()).select(F.col("batch_id").alias("_batch"))
+    accepted = R.persons_posts(ops).filter(F.col("upsert").isNull()).join(calls, F.col("batch_id").eqNullSafe(F.col("_batch")), "left_semi")
+    none = F.lit(None).cast("string")
+    rows = accepted.select(R.new_record_id("persons", F.col("request_index")).alias("record_id"), *R.record_values(accepted),
+                           *[none.alias(f"{f}_token") for f in ("email", "ssn", "card_number")],
+                           F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
+    R.fill_tokens(persons.unionByName(rows), persons, token_key(spark)).write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
+    return report
+
+
+def transient_field_expiry(spark: SparkSession, data_dir: str, as_of: str = "2025-03-01 00:00:00", days: int = 30,
+                           out_dir: str | None = None) -> DataFrame:
+    """Card numbers and their tokens cleared once their time to live has passed.
+
+    With ``out_dir`` the next persons table and token map are written there.
+    """
+    persons = _persons(spark, data_dir)
+    found = R.expire_field(persons, "card_number", as_of, days)
+    if out_dir:
+        found.drop("expired").write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
+        R.drop_cleared_tokens(read_table(spark, data_dir, "token_map"), persons, found, "card_number") \
+            .write.mode("overwrite").parquet(os.path.join(out_dir, "token_map"))
+    return found.select("record_id", "card_number", "card_number_token", "expired")
+
+
 UPSERT_REPORT = ("email", "record_id", "matched", "name", "phone_number", "ssn", "card_number", "country",
                  "counter", "profile")
 

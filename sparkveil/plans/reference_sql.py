@@ -429,6 +429,61 @@ TOKEN_HEAVY_HITTERS_EXACT = """
 SELECT token, count(*) AS est_requests FROM detok_requests GROUP BY token"""
 
 
+AUDIT_REFUSED_BURSTS = """
+WITH log AS (SELECT DISTINCT context_change_id AS id, context_actor AS actor, request_timestamp AS called_at, resource_ids,
+                    response_message, response_code FROM audit_events WHERE context_actor IS NOT NULL),
+refused AS (SELECT *, lag(called_at) OVER (PARTITION BY actor ORDER BY called_at, id) AS before FROM log
+            WHERE response_message IN ('Permission denied', 'Unauthenticated')),
+numbered AS (SELECT *, sum(CASE WHEN before IS NULL OR called_at > before + INTERVAL 6 HOUR THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY actor ORDER BY called_at, id) AS burst FROM refused),
+bursts AS (SELECT actor, burst, min(called_at) AS started_at, max(called_at) AS ended_at, count(*) AS refused_calls FROM numbered GROUP BY ALL),
+named AS (SELECT actor, burst, count(DISTINCT r) AS n FROM (SELECT actor, burst, unnest(resource_ids) AS r FROM numbered) GROUP BY ALL)
+SELECT b.actor, started_at, ended_at, refused_calls, coalesce(n, 0) AS resources,
+       EXISTS (SELECT 1 FROM log l WHERE l.actor = b.actor AND l.response_code < 400 AND l.called_at > b.ended_at
+               AND l.called_at <= b.ended_at + INTERVAL 1 HOUR) AS got_through
+FROM bursts b LEFT JOIN named USING (actor, burst)
+"""
+
+SUBJECT_ACCESS_REPORT = r"""
+WITH mentions AS (SELECT note_id, created_at, unnest(regexp_extract_all(' ' || replace(text, ' ', '  ') || ' ',
+                  '[^A-Za-z0-9]([0-9]{3}-[0-9]{2}-[0-9]{4})[^A-Za-z0-9]', 1)) AS ssn FROM notes),
+accesses AS (SELECT context_change_id, request_timestamp, unnest(resource_ids) AS held FROM audit_events)
+SELECT p.record_id, 'note' AS source, note_id::VARCHAR AS item_id, n.created_at AS at FROM vault_persons p JOIN notes n USING (record_id)
+UNION SELECT p.record_id, 'mention', note_id::VARCHAR, m.created_at FROM vault_persons p JOIN mentions m USING (ssn)
+UNION SELECT record_id, 'file', file_id::VARCHAR, uploaded_at FROM vault_persons JOIN file_uploads USING (record_id)
+UNION SELECT record_id, 'request', request_index::VARCHAR, received_at FROM vault_persons JOIN record_ops USING (record_id)
+UNION SELECT record_id, 'access', context_change_id, request_timestamp FROM accesses
+      JOIN (SELECT record_id, unnest([record_id, email_token, ssn_token, card_number_token]) AS held FROM vault_persons) USING (held)
+"""
+
+TRANSIENT_FIELD_EXPIRY = """
+SELECT record_id, CASE WHEN due THEN NULL ELSE card_number END AS card_number,
+       CASE WHEN due THEN NULL ELSE card_number_token END AS card_number_token,
+       due AND (card_number IS NOT NULL OR card_number_token IS NOT NULL) AS expired
+FROM (SELECT DISTINCT *, coalesce(updated_at + INTERVAL 30 DAY <= TIMESTAMP '2025-03-01', false) AS due FROM vault_persons)
+"""
+
+INSERT_HOMOGENEOUS = """
+SELECT batch_id, with_upsert, requests, differing_fields,
+       CASE WHEN with_upsert THEN 'upsert not supported' WHEN has_empty THEN 'empty value'
+            WHEN len(differing_fields) > 0 THEN 'fields differ' END AS error
+FROM (SELECT batch_id, upsert IS NOT NULL AS with_upsert, count(*) AS requests,
+       coalesce(bool_or(fields_card_expiry = '' OR fields_card_number = '' OR fields_country = '' OR fields_date_of_birth = '' OR fields_email = '' OR fields_name = '' OR fields_phone_number = '' OR fields_profile = '' OR fields_ssn = ''), false) AS has_empty,
+       list_filter([
+         CASE WHEN count(fields_card_expiry) BETWEEN 1 AND count(*) - 1 THEN 'card_expiry' END,
+         CASE WHEN count(fields_card_number) BETWEEN 1 AND count(*) - 1 THEN 'card_number' END,
+         CASE WHEN count(fields_country) BETWEEN 1 AND count(*) - 1 THEN 'country' END,
+         CASE WHEN count(fields_counter) BETWEEN 1 AND count(*) - 1 THEN 'counter' END,
+         CASE WHEN count(fields_date_of_birth) BETWEEN 1 AND count(*) - 1 THEN 'date_of_birth' END,
+         CASE WHEN count(fields_email) BETWEEN 1 AND count(*) - 1 THEN 'email' END,
+         CASE WHEN count(fields_name) BETWEEN 1 AND count(*) - 1 THEN 'name' END,
+         CASE WHEN count(fields_phone_number) BETWEEN 1 AND count(*) - 1 THEN 'phone_number' END,
+         CASE WHEN count(fields_profile) BETWEEN 1 AND count(*) - 1 THEN 'profile' END,
+         CASE WHEN count(fields_ssn) BETWEEN 1 AND count(*) - 1 THEN 'ssn' END], lambda f: f IS NOT NULL) AS differing_fields
+      FROM (SELECT DISTINCT * FROM record_ops WHERE method = 'POST' AND table_name = 'persons') GROUP BY ALL)
+"""
+
+
 REFERENCE_SQL = {
     "get_by_ids": GET_BY_IDS,
     "get_by_unique_values": GET_BY_UNIQUE_VALUES,
@@ -473,4 +528,8 @@ REFERENCE_SQL = {
     "release_clean_files": RELEASE_CLEAN_FILES,
     "text_stats": TEXT_STATS,
     "guardrail_deny_topics": GUARDRAIL_DENY_TOPICS,
+    "audit_refused_bursts": AUDIT_REFUSED_BURSTS,
+    "subject_access_report": SUBJECT_ACCESS_REPORT,
+    "transient_field_expiry": TRANSIENT_FIELD_EXPIRY,
+    "insert_homogeneous": INSERT_HOMOGENEOUS,
 }

@@ -28,6 +28,7 @@ WRITERS = [
 ]
 
 KEYWORD_WRITERS = [
+    (record_jobs.transient_field_expiry, {"persons", "token_map"}),
     (token_jobs.vault_tokenize_table, {"persons_tokenized", "token_map"}),
     (token_jobs.transient_expiry_job, {"expired", "token_map"}),
     (token_jobs.erase_subjects, {"erased_ids", "persons", "token_map"}),

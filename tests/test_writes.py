@@ -142,7 +142,8 @@ def test_multi_table_requests(spark, sf001):
 
 
 @pytest.mark.parametrize("job", [record_jobs.insert_many_tables_job, record_jobs.insert_continue_on_error_job,
-                                 record_jobs.apply_record_batch_job, record_jobs.vault_ingest_batch_job],
+                                 record_jobs.apply_record_batch_job, record_jobs.insert_homogeneous_job,
+                                 record_jobs.vault_ingest_batch_job],
                          ids=lambda job: job.__name__)
 def test_written_persons_keep_their_columns_and_tokens(spark, sf001, tmp_out, job):
     stored = spark.read.parquet(os.path.join(sf001, "vault_persons.parquet"))
