@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparkveil.operators import records as R
+from sparkveil.operators.tokens import token_expr
 from sparkveil.session import cut_lineage
 
 METHODS = ("POST", "PUT", "GET", "DELETE")
@@ -240,3 +241,56 @@ def apply_changes(ops: DataFrame, persons: DataFrame):
                     .select("request_index", F.lit("unknown table").alias("error")))
     failures = j.filter(~ok).select("request_index", "error").unionByName(other_tables)
     return final, failures
+
+
+# --- updates that bring their own tokens ----------------------------------------------------
+
+def update_with_tokens(ops: DataFrame, persons: DataFrame, token_map: DataFrame, key: bytes):
+    """PUT requests in request-index order, which may supply tokens as their token mode allows.
+
+    A given value gets the supplied token, else the one that the token map has
+    for it, else a new one.  Returns (report, next persons table, new token-map
+    rows); the report shows each record's e-mail and token right after the request.
+    """
+    puts = R.dedupe(ops.filter(F.col("method") == "PUT"))
+    mode = F.coalesce("token_mode", F.lit("DISABLE"))
+    given = {f: (R.fcol(f).isNotNull(), F.col(f"tokens_{f}").isNotNull()) for f in R.TOKEN_FIELDS}
+    any_token, stray, lacking = F.lit(False), F.lit(False), F.lit(False)
+    for value, token in given.values():
+        any_token, stray, lacking = any_token | token, stray | (token & ~value), lacking | (value & ~token)
+    old = persons.select(F.col("record_id").alias("_known"), F.col("email").alias("_o_email"), F.col("email_token").alias("_o_token"))
+    j = puts.join(old, F.col("record_id") == F.col("_known"), "left").join(R.taken_tokens(puts, token_map), "request_index", "left")
+    error = (F.when(R.any_empty(), "empty value")
+             .when((mode == "DISABLE") & any_token, "tokens not allowed")
+             .when(mode.isin("ENABLE", "ENABLE_STRICT") & ~any_token, "tokens missing")
+             .when(stray | ((mode == "ENABLE_STRICT") & lacking), "token mismatch")
+             .when(~mode.isin(*R.TOKEN_MODES), "invalid mode")
+             .when(F.col("_known").isNull(), "not found")
+             .when(F.col("_conflict"), "token taken"))
+    j = j.withColumn("error", error)
+    fields = ("email", "ssn", "card_number")
+    for f in fields:
+        bound = token_map.filter(F.col("column_group") == f).groupBy(F.col("value").alias(f"_value_{f}")).agg(F.min("token").alias(f"_bound_{f}"))
+        j = j.join(bound, R.fcol(f) == F.col(f"_value_{f}"), "left")
+        minted = token_expr(key, R.fcol(f), f, "card" if f == "card_number" else "uuid")
+        j = j.withColumn(f"_token_{f}", F.when(R.fcol(f).isNotNull(), F.coalesce(f"tokens_{f}", f"_bound_{f}", minted)))
+    j = cut_lineage(j)
+    ok = F.col("error").isNull()
+    seen = R.running_values(j, {"email": F.when(ok, R.fcol("email")), "token": F.when(ok, F.col("_token_email"))})
+    report = seen.select("request_index", "record_id", F.when(ok, F.coalesce("_r_email", "_o_email")).alias("email"),
+                         F.when(ok, F.coalesce("_r_token", "_o_token")).alias("email_token"), "error")
+
+    applied = j.filter(ok)
+    latest = applied.groupBy(F.col("record_id").alias("_id")).agg(*[
+        F.max(F.when(F.col(f"_token_{f}").isNotNull(), F.struct("request_index", F.col(f"_token_{f}").alias("v"))))["v"].alias(f"_new_{f}")
+        for f in fields])
+    # A token is replaced whenever its field is given, even by an equal value.
+    state = _updated(persons, applied, "request_index").drop(*[f"{f}_token" for f in fields]) \
+        .join(persons.select("record_id", *[f"{f}_token" for f in fields]), "record_id") \
+        .join(latest, F.col("record_id") == F.col("_id"), "left") \
+        .withColumns({f"{f}_token": F.coalesce(f"_new_{f}", f"{f}_token") for f in fields}).select(*persons.columns)
+    tokens = applied.select(F.explode(F.array(
+        F.struct(F.col("tokens_name").alias("token"), F.lit("name").alias("column_group"), R.fcol("name").alias("value")),
+        *[F.struct(F.col(f"_token_{f}").alias("token"), F.lit(f).alias("column_group"), R.fcol(f).alias("value")) for f in fields]
+    )).alias("t")).select("t.*").filter("token is not null").distinct()
+    return report, state, tokens.join(token_map.select("token", "column_group", "value"), ["token", "column_group", "value"], "left_anti")

@@ -307,18 +307,33 @@ def insert_many(ops: DataFrame, persons: DataFrame) -> DataFrame:
 
 # --- updates ----------------------------------------------------------------------------
 
+def running_values(requests: DataFrame, values: dict[str, Column], bucket_size: int = 1 << 16) -> DataFrame:
+    """Add ``_r_<name>``: the last non-NULL value among the record's requests so far.
+
+    This is a segmented scan, so that one very busy record does not land in one
+    task: requests are cut into request-index buckets; inside a (record, bucket)
+    a window keeps the running value, and each bucket's carry-in is the last
+    value of the record's earlier buckets (a window over one row per bucket).
+    """
+    j = requests.withColumns({f"_v_{n}": v for n, v in values.items()}) \
+        .withColumn("_bucket", F.floor(F.col("request_index") / bucket_size))
+    within = Window.partitionBy("record_id", "_bucket").orderBy("request_index") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_in_bucket = j.groupBy("record_id", "_bucket").agg(*[
+        F.max(F.when(F.col(f"_v_{n}").isNotNull(), F.struct("request_index", F.col(f"_v_{n}").alias("v"))))["v"]
+        .alias(f"_b_{n}") for n in values])
+    earlier = Window.partitionBy("record_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_bucket.select("record_id", "_bucket", *[
+        F.last(f"_b_{n}", ignorenulls=True).over(earlier).alias(f"_c_{n}") for n in values])
+    j = j.withColumns({f"_w_{n}": F.last(f"_v_{n}", ignorenulls=True).over(within) for n in values})
+    return j.join(carry, ["record_id", "_bucket"], "left").withColumns(
+        {f"_r_{n}": F.coalesce(f"_w_{n}", f"_c_{n}") for n in values})
+
+
 def update(ops: DataFrame, persons: DataFrame, show=("phone_number", "country", "counter", "profile"),
            bucket_size: int = 1 << 16):
     """PUT requests in request-index order; each row shows the record right
     after the request (NULL when it failed).
-
-    The state after a request is, per field, the last non-NULL value among
-    the record's successful requests so far, seeded by the stored value.  It
-    is computed as a segmented scan so that one very busy record does not
-    land in one task: requests are cut into request-index buckets; inside a
-    (record, bucket) a window keeps the running value, and each bucket's
-    carry-in is the last value of the record's earlier buckets (a window over
-    one row per bucket).
     """
     puts = dedupe(ops.filter((F.col("method") == "PUT") & (F.col("table_name") == "persons")))
     old = persons.select(F.col("record_id").alias("_rid"), *[F.col(f).alias(f"_o_{f}") for f in show])
@@ -326,19 +341,9 @@ def update(ops: DataFrame, persons: DataFrame, show=("phone_number", "country",
     error = (F.when(F.col("_rid").isNull(), F.lit("not found"))
              .when(any_empty(), F.lit("empty value")))
     ok = F.col("error").isNull()
-    j = j.withColumns({"error": error, "_bucket": F.floor(F.col("request_index") / bucket_size)})
-    j = j.withColumns({f"_v_{f}": F.when(ok, fcol(f)) for f in show})
-    within = Window.partitionBy("record_id", "_bucket").orderBy("request_index") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    j = j.withColumns({f"_w_{f}": F.last(f"_v_{f}", ignorenulls=True).over(within) for f in show})
-    last_in_bucket = j.groupBy("record_id", "_bucket").agg(*[
-        F.max(F.when(F.col(f"_v_{f}").isNotNull(), F.struct("request_index", F.col(f"_v_{f}").alias("v"))))["v"]
-        .alias(f"_b_{f}") for f in show])
-    earlier = Window.partitionBy("record_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_bucket.select("record_id", "_bucket", *[
-        F.last(f"_b_{f}", ignorenulls=True).over(earlier).alias(f"_c_{f}") for f in show])
-    j = j.join(carry, ["record_id", "_bucket"], "left")
-    cols = [F.when(ok, F.coalesce(F.col(f"_w_{f}"), F.col(f"_c_{f}"), F.col(f"_o_{f}"))).alias(f) for f in show]
+    j = j.withColumn("error", error)
+    j = running_values(j, {f: F.when(ok, fcol(f)) for f in show}, bucket_size)
+    cols = [F.when(ok, F.coalesce(F.col(f"_r_{f}"), F.col(f"_o_{f}"))).alias(f) for f in show]
     return j.select("request_index", "record_id", *cols, "error")
 
 
@@ -382,6 +387,17 @@ def unused_tokens_dropped(token_map: DataFrame, survivors: DataFrame) -> DataFra
 TOKEN_MODES = ("DISABLE", "ENABLE", "ENABLE_STRICT")
 
 
+def taken_tokens(requests: DataFrame, token_map: DataFrame) -> DataFrame:
+    """Requests (request_index, ``_conflict``) that bring a token bound to another value."""
+    supplied = requests.select("request_index", F.explode(F.array(*[
+        F.struct(F.col(f"tokens_{f}").alias("token"), fcol(f).alias("value")) for f in TOKEN_FIELDS
+    ])).alias("s")).select("request_index", "s.*").filter(F.col("token").isNotNull())
+    tm = token_map.select("token", F.col("value").alias("_bound")).dropDuplicates()
+    return (supplied.join(tm, "token")
+            .filter(~F.col("_bound").eqNullSafe(F.col("value")))
+            .select("request_index").distinct().withColumn("_conflict", F.lit(True)))
+
+
 def supplied_tokens(ops: DataFrame, token_map: DataFrame, key: bytes) -> DataFrame:
     """Inserts that bring their own tokens, checked against the token mode and
     the token map.  Report: request_index, token_mode, email_token, error."""
@@ -395,14 +411,7 @@ def supplied_tokens(ops: DataFrame, token_map: DataFrame, key: bytes) -> DataFra
     for f in TOKEN_FIELDS:
         missing_for_value = missing_for_value | (fcol(f).isNotNull() & F.col(f"tokens_{f}").isNull())
         token_without_value = token_without_value | (fcol(f).isNull() & F.col(f"tokens_{f}").isNotNull())
-    # a supplied token already bound to a different value
-    supplied = posts.select("request_index", F.explode(F.array(*[
-        F.struct(F.col(f"tokens_{f}").alias("token"), fcol(f).alias("value")) for f in TOKEN_FIELDS
-    ])).alias("s")).select("request_index", "s.*").filter(F.col("token").isNotNull())
-    tm = token_map.select("token", F.col("value").alias("_bound")).dropDuplicates()
-    conflicts = (supplied.join(tm, "token")
-                 .filter(~F.col("_bound").eqNullSafe(F.col("value")))
-                 .select("request_index").distinct().withColumn("_conflict", F.lit(True)))
+    conflicts = taken_tokens(posts, token_map)
     j = posts.join(conflicts, "request_index", "left")
     error = (F.when((mode == "DISABLE") & any_token, F.lit("tokens not allowed with DISABLE"))
              .when(mode.isin("ENABLE", "ENABLE_STRICT") & ~any_token, F.lit("tokens required"))

@@ -158,6 +158,21 @@ def update_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.update(_ops(spark, data_dir), _persons(spark, data_dir))
 
 
+def record_update_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Changes of contact data that may bring their own tokens, each answered
+    with the record's e-mail and its token.
+
+    With ``out_dir`` the next persons table and token map are written there.
+    """
+    tokens = read_table(spark, data_dir, "token_map")
+    report, state, new_tokens = C.update_with_tokens(
+        read_table(spark, data_dir, "contact_changes"), _persons(spark, data_dir), tokens, token_key(spark))
+    if out_dir:
+        state.write.mode("overwrite").parquet(os.path.join(out_dir, "persons"))
+        tokens.unionByName(new_tokens, allowMissingColumns=True).write.mode("overwrite").parquet(os.path.join(out_dir, "token_map"))
+    return report
+
+
 def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """DELETE requests: whether each deleted anything."""
     report, _ = R.delete(_ops(spark, data_dir), _persons(spark, data_dir))
