@@ -11,19 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BIN_FIELDS = ("issuer_name", "country_code", "currency", "card_type", "card_category", "card_scheme")
-#: Broadcast the BIN table only up to this many rows.
-MAX_BROADCAST_BINS = 5_000_000
 
 
 def lookup_bins(df: DataFrame, digits: Column, bins: DataFrame) -> DataFrame:
     """Add ``bin`` and the BIN metadata for a column of card digits."""
-    n = bins.count()
     b = bins.select("bin", *BIN_FIELDS)
 
     def side(length: int, tag: str):
-        s = b.filter(F.length("bin") == length).select(
+        return b.filter(F.length("bin") == length).select(
             F.col("bin").alias(f"{tag}_bin"), *[F.col(c).alias(f"{tag}_{c}") for c in BIN_FIELDS])
-        return F.broadcast(s) if n <= MAX_BROADCAST_BINS else s
 
     out = df.withColumn("_digits", digits)
     out = out.join(side(8, "b8"), F.substring("_digits", 1, 8) == F.col("b8_bin"), "left")

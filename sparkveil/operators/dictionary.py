@@ -22,8 +22,8 @@ from sparkveil.functions.entities import find, starts_of
 from sparkveil.functions.offsets import item_starts
 
 RUN = r"[\p{L}\p{N}]+"
-#: The term table is broadcast only below this many distinct terms.
-MAX_BROADCAST_TERMS = 2_000_000
+#: The term table is broadcast only if its terms are sure to fit into this many characters.
+MAX_BROADCAST_CHARS = 1 << 27
 
 
 def prepare_terms(terms: DataFrame, term_col: str = "term", type_col: str = "entity_type",
@@ -86,8 +86,8 @@ def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
               label_col: str = "entity", run: str = RUN, broadcast_terms: bool = True) -> DataFrame:
     """Every occurrence of every term, overlapping ones included.
 
-    The term table is broadcast when it holds at most
-    ``MAX_BROADCAST_TERMS`` terms; otherwise candidates and terms meet in a
+    The term table is broadcast when its terms, each taken to be as long as
+    the longest, stay within ``MAX_BROADCAST_CHARS``; otherwise candidates and terms meet in a
     shuffled equi-join.
     """
     spark = df.sparkSession
@@ -98,7 +98,7 @@ def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
     if n_terms == 0:
         return spark.createDataFrame([], f"{key_col} {dict(df.dtypes)[key_col]}, {label_col} string, "
                                          "value string, start_index int, end_index int")
-    small = broadcast_terms and n_terms <= MAX_BROADCAST_TERMS
+    small = broadcast_terms and n_terms * max_len <= MAX_BROADCAST_CHARS
     text = F.col(text_col)
     runs = F.regexp_extract_all(text, F.lit(run), 0)
     gaps = F.split(text, run, -1)
