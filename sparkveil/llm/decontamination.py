@@ -1,11 +1,12 @@
 """Benchmark passages in documents, exact or with a few edits.
 
-Benchmark items are cut into overlapping windows.  By the q-gram lemma, a
-stretch of text within the edit budget of a window shares a minimum number of
-its q-grams, and they lie within a narrow band of diagonals (place in the text
-less place in the window).  Shared q-grams are counted per band; bands that
-reach the minimum are verified by banded alignment.  Letters A to Z count as
-lower case, and distances are in bytes of UTF-8.
+Every stretch of WINDOW_BYTES of a benchmark item is searched for, or the whole
+item if it is shorter.  By the q-gram lemma, a text within the edit budget of
+such a window shares a minimum number of its q-grams, and they lie within a
+narrow band of diagonals (place in the text less place in the item).  Shared
+q-grams are counted per item and band; where they reach the minimum, the windows
+that hold enough of them are verified by banded alignment.  Letters A to Z count
+as lower case, and distances are in bytes of UTF-8.
 
 The benchmark is worked through in blocks of bounded size, each sent to all
 tasks, so it may be of any size.  Missing cases: a NULL text holds no passage;
@@ -29,15 +30,17 @@ Q = 8
 WINDOW_BYTES, EDIT_SHARE, MIN_BYTES = 100, 0.06, 40
 #: Bytes of benchmark text that a task holds at once.
 BLOCK_BYTES = 1 << 20
+#: Windows of an item that are aligned at once.
+ALIGNED = 64
 LEAK_SCHEMA = "doc_id long, item_id long, start long, edits int"
 
 
 class Block(NamedTuple):
-    windows: list[bytes]
+    items: list[np.ndarray]
     item_ids: np.ndarray
-    #: Sorted q-grams with the window and the place each comes from.
+    #: Sorted q-grams with the item and the place each comes from.
     grams: np.ndarray
-    window: np.ndarray
+    item: np.ndarray
     place: np.ndarray
     #: Whether a q-gram's short hash occurs at all.
     present: np.ndarray
@@ -60,39 +63,60 @@ def edit_budget(size: int) -> int:
 
 
 def index_items(items: list[tuple[int, bytes]]) -> Block:
-    windows, ids = [], []
-    for item_id, text in items:
-        text = tb.LOWER[np.frombuffer(text, np.uint8)].tobytes()
-        last = max(0, len(text) - WINDOW_BYTES)
-        for start in sorted({*range(0, last, WINDOW_BYTES // 2), last}):
-            windows.append(text[start:start + WINDOW_BYTES])
-            ids.append(item_id)
-    grams = [grams_of(np.frombuffer(w, np.uint8)) for w in windows]
+    texts = [tb.LOWER[np.frombuffer(text, np.uint8)] for _, text in items]
+    grams = [grams_of(t) for t in texts]
     every = np.concatenate([*grams, np.zeros(0, np.uint64)])
     order = np.argsort(every, kind="stable")
     present = np.zeros(1 << 22, bool)
     present[_short(every)] = True
     size = [len(g) for g in grams]
     place = np.concatenate([*map(np.arange, size), np.zeros(0, np.int64)]).astype(np.int64)
-    return Block(windows, np.array(ids, np.int64), every[order], np.repeat(np.arange(len(grams)), size)[order], place[order], present)
+    return Block(texts, np.array([i for i, _ in items], np.int64), every[order], np.repeat(np.arange(len(grams)), size)[order], place[order], present)
 
 
-def align(text: np.ndarray, window: np.ndarray, low: int, high: int) -> tuple[int, int]:
+def align(text: np.ndarray, window: np.ndarray, low: int, high: int, start: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Fewest edits that turn a stretch of text into the window, and where the stretch
-    ends, over alignments whose diagonals lie from ``low`` to ``high``."""
-    width = high - low + 1
-    slope = np.arange(width)
-    cost = np.zeros(width, np.int64)
-    diagonals = np.arange(low, high + 1)
-    for i, byte in enumerate(window):
+    ends, over alignments whose diagonals lie from ``low`` to ``high``.
+
+    Several windows of one item can be rows of ``window``, with their places in the item as ``start``.
+    """
+    slope = np.arange(high - low + 1)
+    cost = np.zeros((*window.shape[:-1], len(slope)), np.int64)
+    diagonals = np.expand_dims(start, -1) + np.arange(low, high + 1)
+    for i in range(window.shape[-1]):
         at = diagonals + i
         inside = (at >= 0) & (at < len(text))
-        differs = np.where(inside, text[np.clip(at, 0, len(text) - 1)] != byte, True)
-        step = cost + differs
-        step[:-1] = np.minimum(step[:-1], cost[1:] + 1)
-        cost = np.minimum.accumulate(step - slope) + slope
-    best = int(cost.argmin())
-    return int(cost[best]), low + best + len(window)
+        step = cost + ~(inside & (text[np.clip(at, 0, len(text) - 1)] == window[..., i, None]))
+        step[..., :-1] = np.minimum(step[..., :-1], cost[..., 1:] + 1)
+        cost = np.minimum.accumulate(step - slope, axis=-1) + slope
+    return cost.min(-1), start + low + cost.argmin(-1) + window.shape[-1]
+
+
+def best_window(text: np.ndarray, item: np.ndarray, places: np.ndarray, low: int, high: int) -> tuple[int, int] | None:
+    """Edits and start in the text of the closest window of an item, if one is within its budget.
+
+    ``places`` are those of the q-grams shared on diagonals from ``low`` to ``high``.
+    """
+    size = min(WINDOW_BYTES, len(item))
+    budget, most = edit_budget(size), size - Q + 1
+    places = np.sort(places)
+    starts = np.arange(len(item) - size + 1)
+    shared = np.minimum(np.searchsorted(places, starts + most) - np.searchsorted(places, starts), most)
+    starts = starts[shared >= most - budget * Q]
+    shared = shared[shared >= most - budget * Q]
+    order = np.argsort(-shared, kind="stable")
+    best = None
+    for at in range(0, len(order), ALIGNED):
+        part = order[at:at + ALIGNED]
+        # An edit changes at most Q q-grams, so windows that share fewer can't be closer than this.
+        if best and (best[0] == 0 or most - shared[part[0]] > best[0] * Q):
+            break
+        windows = item[starts[part, None] + np.arange(size)]
+        edits, end = align(text, windows, low - budget - 1, high + budget + 1, starts[part])
+        near = edits <= budget
+        found = min(zip(edits[near].tolist(), (end[near] - size).tolist()), default=None)
+        best = min(filter(None, (best, found)), default=None)
+    return best
 
 
 def find_in_slice(block: Block, raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -106,28 +130,32 @@ def find_in_slice(block: Block, raw: np.ndarray, offsets: np.ndarray) -> list[tu
     first, last = (np.searchsorted(block.grams, grams[at], side) for side in ("left", "right"))
     times = last - first
     source = np.repeat(first, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    at, row, window, place = np.repeat(at, times), np.repeat(row, times), block.window[source], block.place[source]
-    size = np.array([len(w) for w in block.windows], np.int64)
-    budget = (size * EDIT_SHARE).astype(np.int64)
-    # Bands are twice as wide as the largest budget and overlap by half, so one of two holds all shared q-grams.
-    half = edit_budget(WINDOW_BYTES) + 1
-    diagonal = at - offsets[row] - place + WINDOW_BYTES
-    band = diagonal // half
-    key = (row * len(size) + window) * (len(raw) // half + 40)
-    keys = np.concatenate([key + band, key + band + 1])
-    seen, index, count = np.unique(keys, return_index=True, return_counts=True)
-    hit = index % max(1, len(at))
-    keep = count >= (size - Q + 1 - budget * Q)[window[hit]] if len(at) else np.zeros(0, bool)
+    at, row, item, place = np.repeat(at, times), np.repeat(row, times), block.item[source], block.place[source]
+    if not len(at):
+        return []
+    size = np.array([len(t) for t in block.items], np.int64)
+    # The shared q-grams of a match spread over no more diagonals than a band has, so two neighbouring bands hold them all.
+    width, longest = edit_budget(WINDOW_BYTES) + 1, int(size.max())
+    bands = (len(raw) + longest) // width + 2
+    key = (row * len(size) + item) * bands + (at - offsets[row] - place + longest) // width
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    end = np.append(begin[1:], len(key))
+    next_too = np.append(key[begin[1:]] == key[begin[:-1]] + 1, False)
+    end = np.where(next_too, np.append(end[1:], len(key)), end)
+    window = np.minimum(size, WINDOW_BYTES)
+    least = window - Q + 1 - (window * EDIT_SHARE).astype(np.int64) * Q
+    keep = end - begin >= least[item[order[begin]]]
     found: dict[tuple[int, int], tuple[int, int]] = {}
-    for k, i in zip(index[keep], hit[keep]):
-        r, w = int(row[i]), int(window[i])
-        low = int((band[i] - 1 + (k >= len(at))) * half - WINDOW_BYTES)
-        text = raw[offsets[r]:offsets[r + 1]]
-        edits, end = align(text, np.frombuffer(block.windows[w], np.uint8), low - half, low + 3 * half)
-        if edits <= budget[w]:
-            pair = (r, int(block.item_ids[w]))
-            found[pair] = min(found.get(pair, (edits, end - int(size[w]))), (edits, end - int(size[w])))
-    return [(r, item, max(0, start), edits) for (r, item), (edits, start) in found.items()]
+    for b, e in zip(begin[keep], end[keep]):
+        r, i = int(row[order[b]]), int(item[order[b]])
+        low = int(key[b] % bands) * width - longest
+        best = best_window(raw[offsets[r]:offsets[r + 1]], block.items[i], place[order[b:e]], low, low + 2 * width - 1)
+        if best:
+            pair = (r, int(block.item_ids[i]))
+            found[pair] = min(found.get(pair, best), best)
+    return [(r, item_id, max(0, start), edits) for (r, item_id), (edits, start) in found.items()]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

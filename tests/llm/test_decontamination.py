@@ -49,6 +49,18 @@ def test_passages_with_edits_and_clean_documents(spark):
     assert dc.find_leaks(docs, benchmark.where("false")).collect() == []
 
 
+def test_every_part_of_an_item_is_found():
+    rng = random.Random(5)
+    item = " ".join(sentence(rng, 90, 10**6)).encode()
+    for start in range(0, len(item) - dc.WINDOW_BYTES, 7):
+        part = item[start:start + dc.WINDOW_BYTES]
+        edited = part[:30] + b"#" + part[31:60] + part[61:]
+        texts = [b"0123456789" + part + b"0123456789", edited, part[:50]]
+        raw, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        found = {r: (i, s, e) for r, i, s, e in dc.find_in_slice(dc.index_items([(4, item)]), raw, offsets)}
+        assert found[0] == (4, 10, 0) and found[1][2] == 2 and set(found) == {0, 1}
+
+
 def test_blocks_give_the_same_leaks(spark, monkeypatch):
     monkeypatch.setattr(dc, "BLOCK_BYTES", 100)
     texts = [" ".join(sentence(random.Random(i), 30, 10**6)) for i in range(5)]
