@@ -27,8 +27,8 @@ from sparkveil.llm import text_bytes as tb
 
 #: Ids in a block, apart from a longer document; bounds a task's memory.
 BLOCK_IDS = 1 << 19
-#: Rounds of pair replacement, and how often a pair must occur in a block.
-ROUNDS, MIN_COUNT = 10, 8
+#: How often a pair must occur in a block to be replaced.
+MIN_COUNT = 8
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 #: Bytes of text encoded at once.
@@ -92,20 +92,22 @@ def compress(ids: np.ndarray, end_id: int, first_symbol: int) -> tuple[np.ndarra
     """Rules (pairs of symbols; rule k defines ``first_symbol + k``) and the shortened sequence."""
     x, rules = ids.astype(np.uint32), []
     room = 65536 - first_symbol if first_symbol < 65536 else 1 << 20
-    for _ in range(ROUNDS):
-        if len(x) < 2 or len(rules) >= room:
-            break
+    while len(x) > 1 and len(rules) < room:
         bucket = (x[:-1] * np.uint32(0x9E3779B1) ^ x[1:] * np.uint32(0xC2B2AE3D)) >> np.uint32(14)
         bucket[(x[:-1] == end_id) | (x[1:] == end_id)] = 1 << 18
         counts = np.bincount(bucket, minlength=(1 << 18) + 1)[:-1]
-        # Pairs at least a quarter as frequent as the most frequent are replaced together.
-        busy = np.append(counts >= max(MIN_COUNT, counts.max() // 4), False)
-        at = np.flatnonzero(busy[bucket])
-        pairs, which, often = np.unique(x[at].astype(np.uint64) << np.uint64(32) | x[at + 1], return_inverse=True, return_counts=True)
-        chosen = np.flatnonzero(often >= MIN_COUNT)
-        chosen = np.sort(chosen[np.argsort(-often[chosen], kind="stable")][:room - len(rules)])
-        if not len(chosen):
+        # Pairs at least a quarter as frequent as the most frequent are replaced together;
+        # if the fullest buckets hold only rare pairs, all others are looked at too.
+        for least in (max(MIN_COUNT, counts.max() // 4), MIN_COUNT):
+            busy = np.append(counts >= least, False)
+            at = np.flatnonzero(busy[bucket])
+            pairs, which, often = np.unique(x[at].astype(np.uint64) << np.uint64(32) | x[at + 1], return_inverse=True, return_counts=True)
+            chosen = np.flatnonzero(often >= MIN_COUNT)
+            if len(chosen):
+                break
+        else:
             break
+        chosen = np.sort(chosen[np.argsort(-often[chosen], kind="stable")][:room - len(rules)])
         number = np.full(len(pairs), -1)
         number[chosen] = np.arange(len(chosen))
         at, which = at[number[which] >= 0], number[which][number[which] >= 0]

@@ -60,3 +60,11 @@ def test_file_round_trip(spark, tmp_out, monkeypatch):
 def test_empty_table(spark, tmp_out):
     tf.write_token_file(spark.createDataFrame([], SCHEMA), f"{tmp_out}/t", tf.default_tokenizer("word_bpe_49k.json"))
     assert tf.read_token_file(spark.read.schema(tf.FILE_SCHEMA).parquet(f"{tmp_out}/t")).collect() == []
+
+
+def test_no_frequent_pair_is_left():
+    ids = np.tile(np.arange(1000, 1000 + 2048), 16)
+    rules, symbols = tf.compress(ids, 2, 5000)
+    _, often = np.unique(np.column_stack([symbols[:-1], symbols[1:]]), axis=0, return_counts=True)
+    assert often.max(initial=0) < tf.MIN_COUNT
+    assert (tf.expand(symbols, rules, 5000) == ids).all()
