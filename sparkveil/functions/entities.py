@@ -242,20 +242,35 @@ def with_spans(df, text_col: str, types=DEFAULT_TYPES, gaps: str = "_gaps",
     return out.drop("_pieces")
 
 
+#: A running sum copies the array it has built so far with every step, so it is
+#: built in blocks of this many items, which are then joined.
+_BLOCK = 256
+
+
 def starts_of(gaps: Column, items: Column) -> Column:
     """Start offset of every item when ``gaps[0] item[0] gaps[1] item[1] ...``
     are concatenated: a running sum of code-point lengths."""
-    z = F.arrays_zip(gaps.alias("g"), items.alias("m"))
-    acc = F.aggregate(
-        z,
-        F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("out")),
-        lambda a, x: F.struct(
-            (a["pos"] + F.length(x["g"]) + F.coalesce(F.length(x["m"]), F.lit(0))).alias("pos"),
-            F.when(x["m"].isNull(), a["out"])
-             .otherwise(F.concat(a["out"], F.array((a["pos"] + F.length(x["g"])).cast("int"))))
-             .alias("out")),
-    )
-    return acc["out"]
+    def step(piece: Column) -> Column:
+        return F.length(piece["g"]) + F.coalesce(F.length(piece["m"]), F.lit(0))
+
+    def block_starts(block: Column, start: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(start.alias("pos"), F.array().cast("array<int>").alias("out")),
+            lambda a, x: F.struct((a["pos"] + step(x)).alias("pos"),
+                                  F.concat(a["out"], F.array(a["pos"] + F.length(x["g"]))).alias("out")))["out"]
+
+    def all_starts(pieces: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(_BLOCK)),
+                             lambda at: F.slice(pieces, at, _BLOCK))
+        return F.aggregate(
+            blocks, F.struct(F.lit(0).alias("pos"), F.array().cast("array<array<int>>").alias("out")),
+            lambda a, b: F.struct(F.aggregate(b, a["pos"], lambda total, x: total + step(x)).alias("pos"),
+                                  F.concat(a["out"], F.array(block_starts(b, a["pos"]))).alias("out")),
+            lambda a: F.flatten(a["out"]))
+
+    # The pieces are zipped once and bound to a name, not zipped again for every block.
+    pieces = F.array(F.arrays_zip(gaps.alias("g"), items.alias("m")))
+    return F.when(F.size(items) >= 0, F.slice(F.transform(pieces, all_starts)[0], 1, F.greatest(F.size(items), F.lit(0))))
 
 
 def splice(gaps: Column, replacements: Column) -> Column:
