@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sparkveil.llm import byte_pairs, decontamination, host_quality, language, line_dedup, near_duplicates as near, shards, token_files, toxicity
+from sparkveil.llm import byte_pairs, decontamination, host_quality, language, line_dedup, near_duplicates as near, secrets, \
+    shards, token_files, toxicity
 from sparkveil.session import read_table, scratch_path
 
 
@@ -78,3 +79,17 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                              F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), "ids")
     return byte_pairs.decode_documents(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents: numbers of the three common kinds, and where each secret stands."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    common = [rule.kind for rule in secrets.RULES[:3]]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(common))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
