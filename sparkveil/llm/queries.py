@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from sparkveil.llm import byte_pairs, decontamination, host_quality, language, line_dedup, near_duplicates as near, secrets, \
-    shards, token_files, toxicity
+from sparkveil.llm import byte_pairs, decontamination, host_quality, language, lexical_search, line_dedup, \
+    near_duplicates as near, secrets, shards, token_files, toxicity
 from sparkveil.session import read_table, scratch_path
 
 
@@ -93,3 +93,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common],
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(common))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item by the words they share."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
