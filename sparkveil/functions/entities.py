@@ -273,6 +273,23 @@ def starts_of(gaps: Column, items: Column) -> Column:
     return F.when(F.size(items) >= 0, F.slice(F.transform(pieces, all_starts)[0], 1, F.greatest(F.size(items), F.lit(0))))
 
 
+def every_start(text: Column, pattern: str) -> Column:
+    """The longest match at every place where one starts, as (value, start_index)
+    structs; unlike in a search from left to right, matches may overlap."""
+    here = f"(?=({pattern}))"
+
+    def placed(found: Column) -> Column:
+        pieces, values = found["pieces"], found["values"]
+        # The text is cut where a match starts, so each piece but the first starts with one;
+        # a match at the very start cuts off no empty piece.
+        lead = F.when(F.size(pieces) == F.size(values), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+        starts = starts_of(F.concat(lead, pieces), F.transform(values, lambda v: F.lit("")))
+        return F.arrays_zip(values.alias("value"), starts.alias("start_index"))
+
+    found = F.struct(F.split(text, here, -1).alias("pieces"), F.regexp_extract_all(text, F.lit(here), 1).alias("values"))
+    return F.transform(F.array(found), placed)[0]
+
+
 def splice(gaps: Column, replacements: Column) -> Column:
     """Rebuild a text from its gaps and one replacement per match."""
     reps = F.concat(replacements, F.array(F.lit("")))

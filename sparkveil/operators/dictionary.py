@@ -18,7 +18,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkveil.functions.entities import find, starts_of
+from sparkveil.functions.entities import every_start
 from sparkveil.functions.offsets import item_starts
 
 RUN = r"[\p{L}\p{N}]+"
@@ -71,10 +71,8 @@ def irregular_term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataF
         return None
     body = "|".join(re.escape(x) for x in odd)
     pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{body})(?![\p{{L}}\p{{N}}])"
-    sp = find(F.col(text_col), pattern)
     found = (df.select(key_col, text_col).filter(F.col(text_col).isNotNull())
-             .select(key_col, F.inline(F.arrays_zip(sp.matches.alias("value"),
-                                                    starts_of(sp.gaps, sp.matches).alias("start_index")))))
+             .select(key_col, F.inline(every_start(F.col(text_col), pattern))))
     types = t.select(F.col("term").alias("value"), "entity_type")
     return (found.join(F.broadcast(types), "value")
             .select(key_col, F.upper("entity_type").alias(label_col), "value",

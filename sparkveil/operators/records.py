@@ -211,7 +211,7 @@ def upsert(ops: DataFrame, persons: DataFrame) -> DataFrame:
     posts = persons_posts(ops).filter((F.col("upsert") == "email") & F.col("fields_email").isNotNull()
                                       & (F.col("fields_email") != "") & ~any_empty())
     agg = posts.groupBy(F.col("fields_email").alias("email")).agg(
-        F.min("request_index").alias("_first"),
+        F.min("request_index").alias("_first"), F.min("received_at").alias("created_at"), F.max("received_at").alias("updated_at"),
         *[_latest_non_null(f).alias(f"_n_{f}") for f in UPSERT_FIELDS])
     old = persons.select("email", F.col("record_id").alias("_old_id"),
                          *[F.col(f).alias(f"_o_{f}") for f in UPSERT_FIELDS]) \
@@ -225,16 +225,18 @@ def upsert(ops: DataFrame, persons: DataFrame) -> DataFrame:
             new = F.when(valid_date(new), F.try_to_date(new, "yyyy-MM-dd"))
         cols.append(F.coalesce(new, F.col(f"_o_{f}")).alias(f))
     return j.select("email", F.coalesce("_old_id", new_record_id("persons", F.col("_first"))).alias("record_id"),
-                    matched.alias("matched"), *cols)
+                    matched.alias("matched"), *cols, "created_at", "updated_at")
 
 
 def merge_upserts(persons: DataFrame, upserted: DataFrame, specs: list[TokenSpec], key: bytes) -> DataFrame:
     """The next persons table, with the stored columns.
 
-    A matched row keeps what the upsert doesn't change, its times of creation and
-    update and the tokens of unchanged values included; new values get new tokens.
+    A matched row keeps what the upsert doesn't change, its time of creation and
+    the tokens of unchanged values included; new values get new tokens.  The time
+    of update is that of the last request.
     """
-    new = tokenize(upserted.select("record_id", "email", *UPSERT_FIELDS), specs, key)
+    times = [c for c in ("created_at", "updated_at") if c in upserted.columns]
+    new = tokenize(upserted.select("record_id", "email", *times, *UPSERT_FIELDS), specs, key)
     new = new.select(F.col("record_id").alias("_id"), *(F.col(c).alias(f"_n_{c}") for c in new.columns if c != "record_id"))
     given = F.col("_id").isNotNull()
     spec_of = {s.out_col: s.column for s in specs}
@@ -243,6 +245,8 @@ def merge_upserts(persons: DataFrame, upserted: DataFrame, specs: list[TokenSpec
         if c in spec_of:
             same = F.col(spec_of[c]).eqNullSafe(F.col(f"_n_{spec_of[c]}")) & F.col("record_id").isNotNull()
             return F.when(given & ~same, F.col(f"_n_{c}")).otherwise(F.col(c))
+        if c == "created_at" and c in times:
+            return F.coalesce(F.col(c), F.col(f"_n_{c}"))
         return F.when(given, F.col(f"_n_{c}")).otherwise(F.col(c)) if f"_n_{c}" in new.columns else F.col(c)
 
     joined = persons.join(new, F.col("record_id") == F.col("_id"), "full")

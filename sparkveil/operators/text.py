@@ -23,6 +23,8 @@ ENTITY_ONLY = "entity_only"              # [SSN]
 ENTITY_UNQ_COUNTER = "entity_unq_counter"  # [SSN_1]
 VAULT_TOKEN = "vault_token"              # [SSN_0a1b2c...]
 FORMATS = (ENTITY_ONLY, ENTITY_UNQ_COUNTER, VAULT_TOKEN)
+#: What happens to dates if they are shifted.
+SHIFTED = "shifted"
 
 #: Column group under which tokens minted inside text are stored.
 DETECT_GROUP = "detect"
@@ -40,7 +42,9 @@ class DeidOptions:
     ``token_format`` maps an upper-case type to a format and overrides
     ``default_format``.  ``allow_regex`` keeps a span in plain text when it
     matches anywhere inside; ``restrict_regex`` writes ``[RESTRICTED]`` when it
-    matches the whole span.  Allow beats restrict.
+    matches the whole span.  Allow beats restrict.  With ``shift_col``, the name
+    of a column with a number of days, dates move that far forward and keep
+    their layout instead of becoming labels.
     """
 
     types: tuple[str, ...] = E.DEFAULT_TYPES
@@ -49,6 +53,7 @@ class DeidOptions:
     allow_regex: tuple[str, ...] = ()
     restrict_regex: tuple[str, ...] = ()
     key: bytes | None = None
+    shift_col: str | None = None
 
     def __post_init__(self):
         E.validate_types(self.types)
@@ -84,6 +89,8 @@ def annotate(df: DataFrame, text_col: str, opts: DeidOptions) -> DataFrame:
         fmt = F.lit(opts.default_format)
         for typ, f in opts.token_format.items():
             fmt = F.when(t == typ.upper(), F.lit(f)).otherwise(fmt)
+        if opts.shift_col:
+            fmt = F.when(t == "DATE", F.lit(SHIFTED)).otherwise(fmt)
         k = F.when(_any_rlike(m, opts.restrict_regex, True), F.lit("restricted")).otherwise(fmt)
         if opts.allow_regex:
             k = F.when(_any_rlike(m, opts.allow_regex, False), F.lit("plain")).otherwise(k)
@@ -103,7 +110,9 @@ def annotate(df: DataFrame, text_col: str, opts: DeidOptions) -> DataFrame:
         n = F.size(F.filter(F.slice(F.col("_ctr"), 1, F.greatest(F.array_position(F.col("_ctr"), key_).cast("int"), F.lit(0))),
                             lambda d: d.startswith(F.concat(t, F.lit("\u0001")))))
         token = text_token(opts.key, t, m) if opts.key else F.lit(None).cast("string")
+        moved = moved_date(m, F.col(opts.shift_col)) if opts.shift_col else m
         return (F.when(k == "plain", m)
+                .when(k == SHIFTED, moved)
                 .when(k == "restricted", F.lit("[RESTRICTED]"))
                 .when(k == ENTITY_UNQ_COUNTER, F.concat(F.lit("["), t, F.lit("_"), n.cast("string"), F.lit("]")))
                 .when(k == VAULT_TOKEN, F.concat(F.lit("["), t, F.lit("_"), token, F.lit("]")))
@@ -125,7 +134,7 @@ def deidentify_text(df: DataFrame, key_col: str, text_col: str, opts: DeidOption
     and end in the input, processed start and end) and counts.  With
     ``keep_blank`` blank rows stay, with NULL results and an ``error``.
     """
-    base = df.select(key_col, text_col)
+    base = df.select(key_col, text_col, *([opts.shift_col] if opts.shift_col else []))
     if not keep_blank:
         base = base.filter(~E.is_blank(F.col(text_col)))
     a = annotate(base, text_col, opts)
@@ -143,7 +152,7 @@ def deidentify_text(df: DataFrame, key_col: str, text_col: str, opts: DeidOption
             x["rep"].alias("replacement"), x["kind"].alias("kind")))
     blank = E.is_blank(F.col(text_col))
     out = a.select(
-        key_col,
+        key_col, *([opts.shift_col] if opts.shift_col else []),
         F.when(blank, None).otherwise(processed(a)).alias("processed_text"),
         F.when(blank, None).otherwise(spans).alias("spans"),
         F.when(blank, F.lit("blank text")).alias("error"),
@@ -264,22 +273,19 @@ def shift_days(key: bytes, subject: Column, min_days: int, max_days: int) -> Col
     return (F.lit(min_days) + F.pmod(h, F.lit(max_days - min_days + 1))).cast("int")
 
 
+def moved_date(date: Column, days: Column) -> Column:
+    """A date ``days`` later in the same layout; what isn't a valid date stays."""
+    iso, day_first = F.try_to_date(date, "yyyy-MM-dd"), F.try_to_date(date, "dd/MM/yyyy")
+    return (F.when(date.contains("-") & iso.isNotNull(), F.date_format(F.date_add(iso, days), "yyyy-MM-dd"))
+            .when(date.contains("/") & day_first.isNotNull(), F.date_format(F.date_add(day_first, days), "dd/MM/yyyy"))
+            .otherwise(date))
+
+
 def shift_dates(df: DataFrame, text_col: str, days: Column) -> Column:
     """The text with every valid date moved forward ``days``, same layout."""
     text = F.col(text_col)
-    gaps = F.split(text, DATE_PATTERN, -1)
-    matches = F.regexp_extract_all(text, F.lit(DATE_PATTERN), 0)
-
-    def move(m):
-        iso = F.try_to_date(m, "yyyy-MM-dd")
-        dmy = F.try_to_date(m, "dd/MM/yyyy")
-        return (F.when(m.contains("-") & iso.isNotNull(),
-                       F.date_format(F.date_add(iso, days), "yyyy-MM-dd"))
-                .when(m.contains("/") & dmy.isNotNull(),
-                      F.date_format(F.date_add(dmy, days), "dd/MM/yyyy"))
-                .otherwise(m))
-
-    return E.splice(gaps, F.transform(matches, move))
+    return E.splice(F.split(text, DATE_PATTERN, -1),
+                    F.transform(F.regexp_extract_all(text, F.lit(DATE_PATTERN), 0), lambda m: moved_date(m, days)))
 
 
 # --- cue entities -------------------------------------------------------------

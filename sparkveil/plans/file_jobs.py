@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from sparkveil.operators import files as FO
 from sparkveil.operators import text as T
+from sparkveil.operators.references import restore_files
 from sparkveil.sources import files as S
+from sparkveil.sources.named_files import write_named_files
 from sparkveil.session import read_table, token_key
 
 
@@ -65,6 +67,13 @@ def deidentify_csv_files_job(spark: SparkSession, data_dir: str, out_dir: str) -
     return deidentify_csv_files(spark, data_dir)
 
 
+def deidentify_csv_files_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact bytes of every processed CSV upload: only personal data has changed."""
+    files = S.route(_of_format(spark, data_dir, "csv")).filter(F.col("status") == "SUCCESS")
+    return files.select("file_id", F.concat(F.lit("processed-"), S.file_name(F.col("path"))).alias("output_name"),
+                        FO.csv(F.col("text"), FO.LeafRewriter())[0].cast("binary").alias("content"))
+
+
 def deidentify_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """String values of JSON and JSON-lines uploads de-identified, one row per
     document; keys, numbers and structure unchanged."""
@@ -146,6 +155,30 @@ def reidentify_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("file_id", F.col("text").alias("restored_text"), F.col("restored").alias("tokens"))
 
 
+def _restored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    tokens = read_table(spark, data_dir, "token_map").filter(F.col("column_group") == T.DETECT_GROUP)
+    return restore_files(_uploads(spark, data_dir), tokens)
+
+
+def _restored_leaves(files: DataFrame) -> DataFrame:
+    return files.select("file_id", F.posexplode("leaves").alias("leaf_index", "leaf")).select("file_id", "leaf_index", "leaf.text", "leaf.restored")
+
+
+def file_collection_reidentify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts in uploaded files in which vault tokens were restored."""
+    return _restored_leaves(_restored_files(spark, data_dir))
+
+
+def file_collection_reidentify_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write each restored file under its own path, and a report of all files."""
+    path = os.path.join(out_dir, "results")
+    _restored_files(spark, data_dir).write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    write_named_files(written.filter(F.size("leaves") > 0).select(F.col("path").alias("name"), F.col("restored").cast("binary").alias("content")),
+                      os.path.join(out_dir, "files"))
+    return _restored_leaves(written)
+
+
 # --- file column ----------------------------------------------------------------------------
 
 def attach_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,9 +86,10 @@ def get_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     persons = _persons(spark, data_dir).select(F.col("record_id").alias("_rid"), F.col("name").alias("_name"))
     j = req.join(persons, (F.col("table_name") == "persons") & (F.col("record_id") == F.col("_rid")), "left")
     level = F.coalesce(F.col("redaction"), F.lit(M.DEFAULT))
-    error = (F.when(~F.col("table_name").isin(*KNOWN_TABLES), F.lit("unknown table"))
-             .when(F.col("_rid").isNull(), F.lit("not found"))
-             .when(~level.isin(*EXACT_LEVELS), F.lit("invalid redaction")))
+    # Requests are checked before any table is read.
+    error = (F.when(~level.isin(*EXACT_LEVELS), F.lit("invalid redaction"))
+             .when(~F.col("table_name").isin(*KNOWN_TABLES), F.lit("unknown table"))
+             .when(F.col("_rid").isNull(), F.lit("not found")))
     name = V.redact_column_by(F.col("_name"), level, V.PERSONS_POLICY.of("name"))
     return j.select("request_index", "table_name", "record_id",
                     F.when(error.isNull(), name).alias("name"), error.alias("error"))

@@ -66,9 +66,9 @@ GET_MANY_TABLES = f"""
 WITH r AS (SELECT DISTINCT request_index, table_name, record_id, redaction,
                   coalesce(redaction, 'DEFAULT') AS lvl FROM record_ops WHERE method = 'GET'),
 j AS (SELECT r.*, p.record_id AS rid, p.name AS pname,
-        CASE WHEN r.table_name NOT IN ('persons', 'cards') THEN 'unknown table'
-             WHEN p.record_id IS NULL THEN 'not found'
-             WHEN r.lvl NOT IN ('DEFAULT', 'PLAIN_TEXT', 'MASKED', 'REDACTED') THEN 'invalid redaction' END AS err
+        CASE WHEN r.lvl NOT IN ('DEFAULT', 'PLAIN_TEXT', 'MASKED', 'REDACTED') THEN 'invalid redaction'
+             WHEN r.table_name NOT IN ('persons', 'cards') THEN 'unknown table'
+             WHEN p.record_id IS NULL THEN 'not found' END AS err
       FROM r LEFT JOIN vault_persons p ON r.table_name = 'persons' AND r.record_id = p.record_id)
 SELECT request_index, table_name, record_id,
   CASE WHEN err IS NOT NULL THEN NULL

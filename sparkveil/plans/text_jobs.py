@@ -15,7 +15,9 @@ from sparkveil.functions import entities as E
 from sparkveil.functions.offsets import item_starts
 from sparkveil.operators import dictionary as D
 from sparkveil.operators import text as T
+from sparkveil.operators.spans import replace_spans
 from sparkveil.session import read_table, token_key
+from sparkveil.sources import files as S
 
 
 def _notes(spark, data_dir):
@@ -186,6 +188,67 @@ def shift_dates(spark: SparkSession, data_dir: str, min_days: int = 5, max_days:
                     "shift_days")
 
 
+#: Types found by shape or by the words before them, beside those of the term tables.
+SHAPED_TYPES = ("ssn", "credit_card", "phone_number", "email_address", "ip_address", "dob", "account_number", "password")
+
+
+def _notes_and_reports(spark, data_dir) -> DataFrame:
+    """Notes and reports under one key: a structure of source and id."""
+    def keyed(table: str, source: str) -> DataFrame:
+        return read_table(spark, data_dir, table).select(
+            F.struct(F.lit(source).alias("source"), F.col(f"{source}_id").cast("long").alias("source_id")).alias("key"), "text")
+    return keyed("notes", "note").unionByName(keyed("reports", "report"))
+
+
+def _all_types_replaced(spark, data_dir) -> DataFrame:
+    caller_terms = read_table(spark, data_dir, "caller_terms").select("term", "entity_type")
+    terms = read_table(spark, data_dir, "entity_terms").select("term", "entity_type").unionByName(caller_terms)
+    spans = (read_table(spark, data_dir, "caller_spans")
+             .join(caller_terms.select("entity_type").distinct(), "entity_type")
+             .select(F.struct(F.lit("report").alias("source"), F.col("report_id").cast("long").alias("source_id")).alias("key"),
+                     F.col("entity_type").alias("entity"), "start_index", "end_index"))
+    return replace_spans(_notes_and_reports(spark, data_dir), "key", "text", SHAPED_TYPES, terms.filter(~E.is_blank(F.col("term"))), spans)
+
+
+def deidentify_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notes and reports without names, birth dates, places, passwords and a
+    caller's own terms as well as numbers and addresses."""
+    return _all_types_replaced(spark, data_dir).select("key.*", "processed_text", F.size("entities").cast("int").alias("entities"))
+
+
+def deidentify_all_types_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the texts of :func:`deidentify_all_types`, and one row per replaced
+    entity with its type, value and offsets in both texts."""
+    path = os.path.join(out_dir, "texts")
+    _all_types_replaced(spark, data_dir).write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    written.select("key.*", F.inline("entities")).write.mode("overwrite").parquet(os.path.join(out_dir, "entities"))
+    return written.select("key.*", "processed_text", F.size("entities").cast("int").alias("entities"))
+
+
+def research_release(spark: SparkSession, data_dir: str, min_days: int = 5, max_days: int = 30) -> DataFrame:
+    """Notes and text files for a study: personal data labelled, and each
+    subject's dates moved by one amount everywhere, so that intervals survive."""
+    def rows(df: DataFrame, source: str, text) -> DataFrame:
+        own = F.concat(F.lit(f"{source}:"), F.col(f"{source}_id").cast("string"))
+        subject = F.coalesce(F.concat(F.lit("r:"), F.col("record_id")), own)
+        return df.select(F.struct(F.lit(source).alias("source"), F.col(f"{source}_id").cast("long").alias("source_id")).alias("key"),
+                         text.alias("text"), T.shift_days(token_key(spark), subject, min_days, max_days).alias("shift_days"))
+
+    files = read_table(spark, data_dir, "file_uploads").filter(F.lower("path").endswith(".txt"))
+    texts = rows(_notes(spark, data_dir), "note", F.col("text")).unionByName(rows(files, "file", S.decoded(F.col("content"))))
+    found = T.deidentify_text(texts, "key", "text", T.DeidOptions(types=("date", *E.DEFAULT_TYPES), shift_col="shift_days"))
+    dates = F.size(F.filter("spans", lambda s: s["kind"] == T.SHIFTED))
+    return found.select("key.*", "processed_text", "shift_days", dates.cast("int").alias("dates"), (F.size("spans") - dates).cast("int").alias("labels"))
+
+
+def research_release_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the texts of :func:`research_release`, notes and files apart."""
+    path = os.path.join(out_dir, "texts")
+    research_release(spark, data_dir).write.mode("overwrite").partitionBy("source").parquet(path)
+    return spark.read.parquet(path)
+
+
 def deidentify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw web pages, markup included, with personal data replaced by labels."""
     p = read_table(spark, data_dir, "pages").filter(F.col("html").isNotNull())

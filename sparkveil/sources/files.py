@@ -13,8 +13,12 @@ re-encode JSON string literals, and ``from_csv`` per CSV record.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 SUPPORTED = ("txt", "csv", "json", "jsonl", "xml")
 
@@ -57,6 +61,28 @@ def jsonl_parses(text: Column) -> Column:
     return F.forall(jsonl_lines(text), json_parses)
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+@F.arrow_udf(BooleanType())
+def _reads_as_json(texts: pa.Array) -> pa.Array:
+    def reads(value: str | None) -> bool | None:
+        try:
+            return value if value is None else bool([json.loads(v, parse_constant=_no_constant) for v in json.loads(value)])
+        except (ValueError, RecursionError):
+            return False
+
+    return pa.array(map(reads, texts.to_pylist()), pa.bool_())
+
+
+def has_repeated_keys(fmt: Column, text: Column) -> Column:
+    """Whether a JSON or JSON-lines text that :func:`json_parses` refuses is
+    well formed all the same; objects with a repeated key are."""
+    values = F.when(fmt == "json", F.when(~json_parses(text), F.array(text))).when(fmt == "jsonl", F.when(~jsonl_parses(text), jsonl_lines(text)))
+    return F.coalesce(_reads_as_json(F.to_json(values)), F.lit(False))
+
+
 #: XML record shape of uploaded collections: ``<record id=...>`` rows.
 XML_SCHEMA = ("record array<struct<_id string, name string, email string, note string>>, "
               "_corrupt_record string")
@@ -91,32 +117,41 @@ def route(df: DataFrame, path_col: str = "path", content_col: str = "content") -
     message = (F.when(~F.col("format").isin(*SUPPORTED), F.lit("unsupported format"))
                .when(F.length(F.col(content_col)) == 0, F.lit("empty file"))
                .when(F.col("text").isNull(), F.lit("unreadable"))
-               .when(~parses(F.col("format"), F.col("text")), F.lit("unreadable")))
+               .when(~(parses(F.col("format"), F.col("text")) | F.col("_repeated_keys")), F.lit("unreadable")))
+    out = out.withColumn("_repeated_keys", has_repeated_keys(F.col("format"), F.col("text")))
     return out.withColumns({"message": message,
-                            "status": F.when(message.isNull(), F.lit("SUCCESS")).otherwise(F.lit("FAILED"))})
+                            "status": F.when(message.isNull(), F.lit("SUCCESS")).otherwise(F.lit("FAILED"))}).drop("_repeated_keys")
 
 
 # --- CSV ---------------------------------------------------------------------------
 
-#: One CSV record: unquoted characters or quoted fields (which may hold line breaks).
+#: One CSV field.  A quote is special only as a field's first character; an unclosed one runs to the end.
 #: Repetitions here and below are possessive, so a long value needs no deep stack.
-CSV_RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\r\n]*+|\z)|[^",\r\n][^,\r\n]*+)?+'
+_CSV_LINE = f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 
 
 def csv_records(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(CSV_RECORD), 0)
-
-
-#: One field (group 1) after a comma: a quoted field or a run without commas.
-CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+    """The records of a CSV text, without line ends and blank lines."""
+    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){_CSV_LINE}"), 0)
 
 
 def csv_fields(record: Column) -> Column:
     """A CSV record as an array of fields, quotes removed and doubled quotes
     undone; empty fields are ''."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"'), F.regexp_replace(F.substr(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_FIELD})"), 1)
+    quoted = r'(?s)^"((?:[^"]++|"")*+)"?+(.*)$'
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), F.concat(
+        F.replace(F.regexp_extract(f, quoted, 1), F.lit('""'), F.lit('"')), F.regexp_extract(f, quoted, 2))).otherwise(f))
+
+
+def csv_header(text: Column) -> Column:
+    """The first line of a CSV text with its line end, which stands outside quotes."""
+    return F.regexp_extract(text, rf"^{_CSV_LINE}(?:\r\n|[\r\n])?", 0)
+
+
+#: What stands between separators: a quoted part with its quotes, or characters up to the next separator.
+CSV_PART = r'"(?:[^"]++|"")*+(?:"|\z)|[^",\r\n][^,\r\n]*+'
 
 
 def csv_quote(field: Column) -> Column:

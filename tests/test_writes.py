@@ -117,6 +117,30 @@ def test_sql_guard_refuses_writes(spark, sf001):
     assert V.query(spark, "SELECT count(*) AS n FROM persons WHERE name = 'delete'").first().n == 0
 
 
+def test_sql_guard_lets_all_reads_pass(spark):
+    for read in ("-- first; a comment\nSELECT 1 AS x", "SELECT 1 AS x -- last", "SELECT 1 AS x; /* done; */", "(SELECT 1 AS x) UNION (SELECT 1)",
+                 "VALUES (1)", "SELECT length('--;') - 2 AS x", "WITH t AS (SELECT 1 AS x) SELECT /*+ COALESCE(1) */ x FROM t"):
+        assert V.query(spark, read).first()[0] == 1
+
+
+def test_written_upserts_have_times(spark, sf001, tmp_out):
+    record_jobs.upsert_records_job(spark, sf001, tmp_out)
+    persons = {r.record_id: r for r in spark.read.parquet(os.path.join(sf001, "vault_persons.parquet")).collect()}
+    last = {}
+    for r in spark.read.parquet(os.path.join(sf001, "record_ops.parquet")).collect():
+        if r.fields_email:
+            last[r.fields_email] = max(r.received_at, last.get(r.fields_email, r.received_at))
+    changed = 0
+    for r in spark.read.parquet(os.path.join(tmp_out, "persons")).collect():
+        assert r.created_at is not None and r.updated_at is not None
+        old = persons.get(r.record_id)
+        assert old is None or r.created_at == old.created_at
+        if old is None or r.updated_at != old.updated_at:
+            changed += 1
+            assert r.updated_at <= last[r.email]
+    assert changed > 200
+
+
 def test_multi_table_requests(spark, sf001):
     ops, persons, reqs, prows = _load(spark, sf001)
     got = {r.request_index: r for r in R.insert_many(ops, persons).collect()}
