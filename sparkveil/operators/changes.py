@@ -55,39 +55,39 @@ def _with_known(req: DataFrame, persons: DataFrame) -> DataFrame:
 
 # --- transactional batches ------------------------------------------------------------
 
-def apply_batches(ops: DataFrame, persons: DataFrame):
-    """Run batches of mixed requests, in order, each all-or-nothing unless it
-    continues on error.
+def _batch_requests(ops: DataFrame, persons: DataFrame) -> DataFrame:
+    """Requests on persons with what decides their fate, but for other batches.
 
-    Returns (report, next_state).  The report has request_index, batch_id,
-    method, applied and error; the state is the persons table after all
-    batches.
+    ``_brank`` is the batch's smallest request index, which orders batches
+    without a global ranking; ``_wdel`` and ``_wstar`` are the first deletes of
+    the same id and of all records inside the batch.
     """
     req = _persons_requests(ops)
     batches = req.groupBy("batch_id").agg(
-        F.min("request_index").alias("_first"),
+        F.min("request_index").alias("_brank"),
         F.min(F.coalesce(F.col("continue_on_error"), F.lit(False)).cast("int")).alias("_cont"))
-    # batches run in order of their smallest request index, which is unique per
-    # batch, so it serves as the batch's position without any global ranking
-    batches = batches.withColumn("_brank", F.col("_first"))
-    r = (_with_known(req, persons).join(batches.select("batch_id", "_brank", "_cont"), "batch_id")
-         .withColumn("_ierr", _intrinsic_error()))
+    r = (_with_known(req, persons).join(batches, "batch_id")
+         .withColumns({"_ierr": _intrinsic_error(), "_empty": R.any_empty()}))
     r = r.withColumns({
         "_is_del": (F.col("method") == "DELETE") & F.col("_ierr").isNull() & (F.col("record_id") != "*"),
         "_is_star": (F.col("method") == "DELETE") & F.col("_ierr").isNull() & (F.col("record_id") == "*"),
         "_on_id": F.col("method").isin(*NEEDS_ID) & (F.col("record_id") != "*"),
     })
     r = cut_lineage(r.select("request_index", "batch_id", "method", "record_id", "_brank", "_cont",
-                             "_ierr", "_is_del", "_is_star", "_on_id",
-                             *[R.fcol(f) for f in R.FIELDS], "received_at"))
-    # within a batch, the first delete of an id and the first '*' cut later requests
+                             "_ierr", "_empty", "_is_del", "_is_star", "_on_id"))
     w_del = (r.filter("_is_del").groupBy("record_id", "_brank")
              .agg(F.min("request_index").alias("_wdel")))
     w_star = r.filter("_is_star").groupBy("_brank").agg(F.min("request_index").alias("_wstar"))
-    base = (r.join(w_del, ["record_id", "_brank"], "left")
-            .join(w_star, "_brank", "left"))
-    base = cut_lineage(base)
+    return cut_lineage(r.join(w_del, ["record_id", "_brank"], "left").join(w_star, "_brank", "left"))
 
+
+def _settle(base: DataFrame, error_of) -> DataFrame:
+    """Requests with ``error`` and ``applied``; ``error_of`` takes whether the
+    record was deleted before.
+
+    Whether a batch fails may depend on deletes in earlier ones, so the outcomes
+    are worked out again until the deletes stay the same.
+    """
     applied_dels = base.filter("_is_del").select("record_id", "_brank")   # optimistic start
     applied_star = base.filter("_is_star").select("_brank")
     # a batch is settled once all before it are, so every round settles one at least
@@ -96,14 +96,9 @@ def apply_batches(ops: DataFrame, persons: DataFrame):
         prior_id = applied_dels.groupBy("record_id").agg(F.min("_brank").alias("_pdel"))
         prior_star = applied_star.agg(F.min("_brank").alias("_pstar"))
         e = base.join(prior_id, "record_id", "left").crossJoin(prior_star)
-        on_id = F.col("_on_id")
-        deleted_before = (on_id & ((F.col("_pdel") < F.col("_brank")) | (F.col("_pstar") < F.col("_brank"))))
-        cut_inside = (on_id & ((F.col("_wdel") < F.col("request_index"))
-                               | (F.col("_wstar") < F.col("request_index"))))
-        err = F.coalesce(F.col("_ierr"),
-                         F.when(F.coalesce(deleted_before, F.lit(False)) | F.coalesce(cut_inside, F.lit(False)),
-                                F.lit("invalid id")))
-        e = e.withColumn("error", err)
+        gone = F.col("_on_id") & ((F.col("_pdel") < F.col("_brank")) | (F.col("_pstar") < F.col("_brank"))
+                                  | (F.col("_wdel") < F.col("request_index")) | (F.col("_wstar") < F.col("request_index")))
+        e = e.withColumn("error", error_of(F.coalesce(gone, F.lit(False))))
         failed_batches = (e.filter(F.col("error").isNotNull() & (F.col("_cont") == 0))
                           .select("_brank").distinct().withColumn("_rolled", F.lit(True)))
         e = e.join(failed_batches, "_brank", "left").withColumn(
@@ -116,13 +111,53 @@ def apply_batches(ops: DataFrame, persons: DataFrame):
                    + new_star.exceptAll(applied_star).limit(1).count()
                    + applied_star.exceptAll(new_star).limit(1).count())
         applied_dels, applied_star, outcome = new_dels, new_star, e
+    return outcome
+
+
+def apply_batches(ops: DataFrame, persons: DataFrame):
+    """Run batches of mixed requests, in order, each all-or-nothing unless it
+    continues on error.
 
+    Returns (report, next_state).  The report has request_index, batch_id,
+    method, applied and error; the state is the persons table after all
+    batches.
+    """
+    outcome = _settle(_batch_requests(ops, persons), lambda gone: F.coalesce(F.col("_ierr"), F.when(gone, F.lit("invalid id"))))
     report = outcome.select("request_index", "batch_id", "method", "applied", "error")
     order = F.struct(F.col("_brank").alias("b"), F.col("request_index").alias("r"))
-    applied = outcome.filter("applied").withColumn("_order", order)
+    # The rounds above carry no field values; they are joined to the requests that count.
+    bodies = _persons_requests(ops).select(F.col("request_index"), *[R.fcol(f) for f in R.FIELDS], "received_at")
+    applied = outcome.filter("applied").withColumn("_order", order).join(bodies, "request_index")
     return report, _fold_state(persons, applied)
 
 
+def batch_outcomes(ops: DataFrame, persons: DataFrame) -> DataFrame:
+    """What became of every request of every batch.
+
+    A batch that doesn't continue on error ends at its first failure: that
+    request is ``failed``, those before it are ``rolled_back`` and those after
+    it ``not_run``.  All others are ``applied``, or ``failed`` by themselves.
+    """
+    missing = F.coalesce(F.col("_ierr").isin("missing id", "invalid id"), F.lit(False))
+    unknown_id = F.col("method").isin(*NEEDS_ID) & F.coalesce(~F.col("_known_id"), F.lit(False))
+
+    def error(gone: Column) -> Column:
+        return (F.when(F.col("_ierr") == "unknown method", F.col("_ierr"))
+                .when(gone | missing | unknown_id, F.lit("not found")).when(F.col("_empty"), F.lit("empty value")))
+
+    ids = persons.select(F.col("record_id").alias("_stored"))
+    base = _batch_requests(ops, persons)
+    base = base.join(ids, F.col("record_id") == F.col("_stored"), "left").withColumn(
+        "_known_id", F.col("_stored").isNotNull() | ((F.col("method") == "DELETE") & (F.col("record_id") == "*"))).drop("_stored")
+    settled = _settle(base, error)
+    ends = settled.filter(F.col("error").isNotNull() & (F.col("_cont") == 0)).groupBy("_brank").agg(F.min("request_index").alias("_end"))
+    at = F.col("request_index")
+    outcome = (F.when(F.col("_end").isNull(), F.when(F.col("error").isNull(), "applied").otherwise("failed"))
+               .when(at < F.col("_end"), "rolled_back").when(at > F.col("_end"), "not_run").otherwise("failed"))
+    return settled.join(ends, "_brank", "left").withColumn("outcome", outcome).select(
+        "request_index", "batch_id", "outcome", F.when(F.col("outcome") == "failed", F.col("error")).alias("error"))
+
+
 def _fold_state(persons: DataFrame, applied: DataFrame) -> DataFrame:
     """Persons after applied POST/PUT/DELETE requests ordered by ``_order``."""
     last_star = applied.filter(F.col("_is_star")).agg(F.max("_order").alias("_star"))

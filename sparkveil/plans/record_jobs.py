@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkveil.operators import changes as C
+from sparkveil.operators.addresses import upsert_targets
 from sparkveil.operators.audit import path_exists
 from sparkveil.operators import records as R
 from sparkveil.plans.token_jobs import PERSON_TOKEN_SPECS
@@ -194,6 +195,16 @@ def apply_record_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def apply_record_batch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every request of every batch, with the error of each failure."""
+    return C.batch_outcomes(_ops(spark, data_dir), _persons(spark, data_dir))
+
+
+def resolve_upsert_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record that each later upsert on e-mail updates, given every change of address before it."""
+    return upsert_targets(_persons(spark, data_dir), read_table(spark, data_dir, "contact_changes"))
+
+
 def apply_record_batch_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     persons = _persons(spark, data_dir)
     report, state = C.apply_batches(_ops(spark, data_dir), persons)
