@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkveil.functions.entities import ASCII_AFTER, ASCII_BEFORE, PATTERNS
 from sparkveil.operators import audit as A
-from sparkveil.session import read_table
+from sparkveil.session import read_table, scratch_path
 
 
 def _log(spark, data_dir):
@@ -127,6 +127,16 @@ def audit_log_search(spark: SparkSession, data_dir: str) -> DataFrame:
                     "resource_ids")
 
 
+def audit_archive_search(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Store the whole log by day, then find the refused calls of three weeks in it."""
+    path = archive_dir or scratch_path(spark, "audit-archive")
+    A.write_archive(_log(spark, data_dir), path)
+    flt = A.AuditFilter(equals={"response_message": "Permission denied"}, start="2025-02-03 18:00:00", end="2025-02-24 06:00:00")
+    found = A.search_archive(spark, path, flt, ["context_change_id", "account_id", "context_actor", "request_api_name", "request_timestamp", "resource_ids"])
+    return found.withColumnsRenamed({"context_change_id": "change_id", "context_actor": "actor", "request_api_name": "api_name",
+                                     "request_timestamp": "timestamp"})
+
+
 def audit_refused_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of refused calls per actor, and whether the actor got through soon after."""
     return A.refused_bursts(_log(spark, data_dir))
