@@ -77,13 +77,8 @@ def audit_actor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_distinct_records_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct records or tokens touched per vault, one pass (HyperLogLog++)."""
-    log = _log(spark, data_dir).select("request_vault_id", "resource_ids")
-    vaults = log.select(F.col("request_vault_id").alias("vault_id")).distinct()
-    est = (log.select(F.col("request_vault_id").alias("vault_id"), F.explode("resource_ids").alias("rid"))
-           .groupBy("vault_id").agg(F.approx_count_distinct("rid", 0.01).alias("est_distinct")))
-    e = est.select(F.col("vault_id").alias("_v"), "est_distinct")
-    return vaults.join(e, vaults["vault_id"].eqNullSafe(e["_v"]), "left").select(
-        "vault_id", F.coalesce("est_distinct", F.lit(0)).cast("long").alias("est_distinct"))
+    touched = _log(spark, data_dir).select(F.col("request_vault_id").alias("vault_id"), F.explode_outer("resource_ids").alias("id"))
+    return touched.groupBy("vault_id").agg(F.approx_count_distinct("id", 0.01).alias("est_distinct"))
 
 
 def audit_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

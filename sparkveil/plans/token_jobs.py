@@ -227,8 +227,8 @@ RECORD_ID_GROUP = "record_id"
 def top_customers_by_token(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Top customers by total order value, joined and ranked on key tokens.
 
-    Orders are tokenized and pre-aggregated per key token before the join, so
-    the join sees one row per customer.  Only the winners' name tokens are
+    Orders are summed per key before it is tokenized, so each key is hashed once
+    and the join sees one row per customer.  Only the winners' name tokens are
     resolved (a join with ``top`` rows), and their names are shown masked.
     """
     key = token_key(spark)
@@ -241,10 +241,9 @@ def top_customers_by_token(spark: SparkSession, data_dir: str, top: int = 10) ->
         TK.token_expr(key, F.col("c_name"), CUSTOMER_NAME_GROUP).alias("name_token"))
     name_map = cust.select(
         TK.token_expr(key, F.col("c_name"), CUSTOMER_NAME_GROUP).alias("name_token"),
-        F.col("c_name").alias("value")).dropDuplicates(["name_token"])
-    revenue = (orders.select(TK.token_expr(key, F.col("o_custkey"), CUSTOMER_KEY_GROUP).alias("cust_token"),
-                             F.col("o_totalprice").cast("decimal(18,2)").alias("p"))
-               .groupBy("cust_token").agg(F.sum("p").cast("decimal(18,2)").alias("revenue")))
+        F.col("c_name").alias("value"))
+    revenue = (orders.groupBy("o_custkey").agg(F.sum(F.col("o_totalprice").cast("decimal(18,2)")).cast("decimal(18,2)").alias("revenue"))
+               .select(TK.token_expr(key, F.col("o_custkey"), CUSTOMER_KEY_GROUP).alias("cust_token"), "revenue"))
     ct = ct.withColumnRenamed("cust_token", "_ct")
     ranked = (revenue.join(ct, TK.token_join_condition(revenue, ct, "cust_token", "_ct"), "inner")
               .drop("_ct").orderBy(F.desc("revenue"), F.asc("cust_token")).limit(top))
@@ -253,7 +252,8 @@ def top_customers_by_token(spark: SparkSession, data_dir: str, top: int = 10) ->
         "rank", F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("cust_token"))).cast("int"))
     nm = name_map.withColumnRenamed("name_token", "_nt")
     named = winners.join(nm, TK.token_join_condition(winners, nm, "name_token", "_nt"), "left")
-    return named.select("rank", "cust_token", "revenue", M.mask_name(F.col("value")).alias("masked_name"))
+    # customers of one name share a token
+    return named.dropDuplicates(["rank"]).select("rank", "cust_token", "revenue", M.mask_name(F.col("value")).alias("masked_name"))
 
 
 def _record_token(key, col):
