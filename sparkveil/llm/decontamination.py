@@ -5,8 +5,12 @@ item if it is shorter.  By the q-gram lemma, a text within the edit budget of
 such a window shares a minimum number of its q-grams, and they lie within a
 narrow band of diagonals (place in the text less place in the item).  Shared
 q-grams are counted per item and band; where they reach the minimum, the windows
-that hold enough of them are verified by banded alignment.  Letters A to Z count
-as lower case, and distances are in bytes of UTF-8.
+that hold enough of them are verified by banded alignment, neighbouring bands
+together.  Letters A to Z count as lower case, and distances are in bytes of UTF-8.
+
+Texts that share very many q-grams with the items, such as forms full of blanks,
+are searched in overlapping parts, and long periodic stretches in them are
+shortened first.  A match is shorter than either, so none is lost.
 
 The benchmark is worked through in blocks of bounded size, each sent to all
 tasks, so it may be of any size.  Missing cases: a NULL text holds no passage;
@@ -26,12 +30,20 @@ from pyspark.sql import DataFrame, functions as F
 
 from sparkveil.llm import text_bytes as tb
 
-Q = 8
+Q, SHORT_Q = 8, 4
 WINDOW_BYTES, EDIT_SHARE, MIN_BYTES = 100, 0.06, 40
 #: Bytes of benchmark text that a task holds at once.
 BLOCK_BYTES = 1 << 20
 #: Windows of an item that are aligned at once.
 ALIGNED = 64
+#: Neighbouring bands that are aligned together.
+JOINED_BANDS = 64
+#: Pairs of equal q-grams that are held at once; past them, a text is searched in parts.
+PAIRS = 1 << 20
+#: More bytes of text than any match covers.
+REACH = 2 * WINDOW_BYTES
+#: A multiple of the usual periods of ruled lines and filler text.
+PERIOD = 840
 LEAK_SCHEMA = "doc_id long, item_id long, start long, edits int"
 
 
@@ -46,10 +58,10 @@ class Block(NamedTuple):
     present: np.ndarray
 
 
-def grams_of(raw: np.ndarray) -> np.ndarray:
-    """Each run of eight bytes as one number."""
+def grams_of(raw: np.ndarray, size: int = Q) -> np.ndarray:
+    """Each run of eight (or four) bytes as one number."""
     x = raw.astype(np.uint64)
-    for step in (1, 2, 4):
+    for step in (1, 2, 4)[:size.bit_length() - 1]:
         x = x[:-step] | (x[step:] << np.uint64(8 * step)) if len(x) > step else x[:0]
     return x
 
@@ -80,8 +92,8 @@ def align(text: np.ndarray, window: np.ndarray, low: int, high: int, start: np.n
 
     Several windows of one item can be rows of ``window``, with their places in the item as ``start``.
     """
-    slope = np.arange(high - low + 1)
-    cost = np.zeros((*window.shape[:-1], len(slope)), np.int64)
+    slope = np.arange(high - low + 1, dtype=np.int32)
+    cost = np.zeros((*window.shape[:-1], len(slope)), np.int32)
     diagonals = np.expand_dims(start, -1) + np.arange(low, high + 1)
     for i in range(window.shape[-1]):
         at = diagonals + i
@@ -99,11 +111,17 @@ def best_window(text: np.ndarray, item: np.ndarray, places: np.ndarray, low: int
     """
     size = min(WINDOW_BYTES, len(item))
     budget, most = edit_budget(size), size - Q + 1
-    places = np.sort(places)
+    places = np.unique(places)
     starts = np.arange(len(item) - size + 1)
     shared = np.minimum(np.searchsorted(places, starts + most) - np.searchsorted(places, starts), most)
-    starts = starts[shared >= most - budget * Q]
-    shared = shared[shared >= most - budget * Q]
+    enough = shared >= most - budget * Q
+    starts, shared = starts[enough], shared[enough]
+    if len(starts):
+        # The same bound for shorter q-grams rules out windows that share little more than a blank or a ruled line.
+        reach = text[max(0, starts[0] + low - budget):max(0, starts[-1] + high + size + budget)]
+        known = np.append(0, np.cumsum(np.isin(grams_of(item, SHORT_Q), grams_of(reach, SHORT_Q))))
+        enough = known[starts + size - SHORT_Q + 1] - known[starts] >= size - SHORT_Q + 1 - budget * SHORT_Q
+        starts, shared = starts[enough], shared[enough]
     order = np.argsort(-shared, kind="stable")
     best = None
     for at in range(0, len(order), ALIGNED):
@@ -119,6 +137,40 @@ def best_window(text: np.ndarray, item: np.ndarray, places: np.ndarray, low: int
     return best
 
 
+def shorten(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text without the inner part of long stretches that repeat every PERIOD
+    bytes, and the place in the whole text of each byte that is left.
+
+    Every passage of up to REACH bytes is still there.
+    """
+    other = np.flatnonzero(text[PERIOD:] != text[:-PERIOD])
+    begin, end = np.append(0, other + 1), np.append(other, max(0, len(text) - PERIOD)) + PERIOD
+    surplus = (end - begin - 2 * REACH) // PERIOD - 1
+    left = np.ones(len(text), bool)
+    for b, n in zip(begin[surplus > 0] + REACH + PERIOD, surplus[surplus > 0]):
+        left[b:b + n * PERIOD] = False
+    place = np.flatnonzero(left)
+    return text[place], place
+
+
+def _in_parts(block: Block, raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """As find_in_slice, from halves of the texts or of a single text."""
+    if len(offsets) > 2:
+        middle = min(max(1, int(np.searchsorted(offsets, offsets[-1] // 2))), len(offsets) - 2)
+        cut = offsets[middle]
+        return find_in_slice(block, raw[:cut], offsets[:middle + 1]) + [
+            (row + middle, *rest) for row, *rest in find_in_slice(block, raw[cut:], offsets[middle:] - cut)]
+    text, place = shorten(raw)
+    cut = len(text) // 2
+    parts = [(0, text)] if len(text) < len(raw) else [(0, text[:cut + REACH]), (cut, text[cut:])]
+    best: dict[int, tuple[int, int]] = {}
+    for begin, part in parts:
+        for _, item_id, start, edits in find_in_slice(block, part, np.array([0, len(part)])):
+            match = edits, int(place[begin + start])
+            best[item_id] = min(best.get(item_id, match), match)
+    return [(0, item_id, start, edits) for item_id, (edits, start) in best.items()]
+
+
 def find_in_slice(block: Block, raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int]]:
     """(row, item id, start, edits) of the best match of each item in each text."""
     raw = tb.LOWER[raw]
@@ -129,6 +181,8 @@ def find_in_slice(block: Block, raw: np.ndarray, offsets: np.ndarray) -> list[tu
     at, row = at[whole], row[whole]
     first, last = (np.searchsorted(block.grams, grams[at], side) for side in ("left", "right"))
     times = last - first
+    if times.sum() > PAIRS and (len(offsets) > 2 or len(raw) > 4 * REACH):
+        return _in_parts(block, raw, offsets)
     source = np.repeat(first, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     at, row, item, place = np.repeat(at, times), np.repeat(row, times), block.item[source], block.place[source]
     if not len(at):
@@ -145,13 +199,21 @@ def find_in_slice(block: Block, raw: np.ndarray, offsets: np.ndarray) -> list[tu
     next_too = np.append(key[begin[1:]] == key[begin[:-1]] + 1, False)
     end = np.where(next_too, np.append(end[1:], len(key)), end)
     window = np.minimum(size, WINDOW_BYTES)
-    least = window - Q + 1 - (window * EDIT_SHARE).astype(np.int64) * Q
-    keep = end - begin >= least[item[order[begin]]]
+    least = (window - Q + 1 - (window * EDIT_SHARE).astype(np.int64) * Q)[item[order[begin]]]
+    kept = np.flatnonzero(end - begin >= least)
+    # A q-gram that repeats counts once, by its places in the text as in the item.
+    kept = kept[[min(len(np.unique(at[order[begin[k]:end[k]]])), len(np.unique(place[order[begin[k]:end[k]]]))) >= least[k]
+                 for k in kept] if len(kept) else []]
+    band, number = key[begin[kept]], np.arange(len(kept))
+    fresh = np.append(True, np.diff(band) != 1)[:len(kept)]
+    fresh |= (number - np.maximum.accumulate(np.where(fresh, number, 0))) % JOINED_BANDS == 0
+    heads = np.flatnonzero(fresh)
     found: dict[tuple[int, int], tuple[int, int]] = {}
-    for b, e in zip(begin[keep], end[keep]):
+    for head, tail in zip(heads, np.append(heads[1:], len(kept)) - 1):
+        b, e = begin[kept[head]], end[kept[tail]]
         r, i = int(row[order[b]]), int(item[order[b]])
-        low = int(key[b] % bands) * width - longest
-        best = best_window(raw[offsets[r]:offsets[r + 1]], block.items[i], place[order[b:e]], low, low + 2 * width - 1)
+        low, high = (int(band[k] % bands) * width - longest for k in (head, tail))
+        best = best_window(raw[offsets[r]:offsets[r + 1]], block.items[i], place[order[b:e]], low, high + 2 * width - 1)
         if best:
             pair = (r, int(block.item_ids[i]))
             found[pair] = min(found.get(pair, best), best)

@@ -67,3 +67,31 @@ def test_blocks_give_the_same_leaks(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"x {t} y") for i, t in enumerate(texts)], "doc_id long, text string")
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
     assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in dc.find_leaks(docs, items).collect()) == [(i, i, 0) for i in range(5)]
+
+
+def test_repetitive_texts_and_items_with_blanks(monkeypatch):
+    blank = "_" * 60
+    items = [(i, f"question {i}{i}{i} name {blank} and the date of reply {i}{i}{i}".encode()) for i in range(5)]
+    block = dc.index_items(items)
+
+    def find(text: bytes) -> list:
+        return sorted(dc.find_in_slice(block, np.frombuffer(text, np.uint8), np.array([0, len(text)])))
+
+    assert find(b"_" * 1_000_000) == []
+    rng = random.Random(3)
+    form = " ".join(f"{' '.join(sentence(rng, 4))} {blank}" for _ in range(60)).encode()
+    text = form + b"_" * 5000 + b" " + items[3][1] + b" " + form
+    whole = find(text)
+    assert (0, 3, len(form) + 5001, 0) in whole
+    monkeypatch.setattr(dc, "PAIRS", 1000)
+    assert find(text) == whole
+
+
+def test_shortened_texts_keep_every_short_passage():
+    rng = random.Random(4)
+    for unit in (b"_", b"=-", b"abcde fgh ij"):
+        text = bytes(rng.choices(b"xyz", k=300)) + unit * (9000 // len(unit)) + bytes(rng.choices(b"xyz", k=300))
+        short, place = dc.shorten(np.frombuffer(text, np.uint8))
+        assert len(short) < 3000 and bytes(np.frombuffer(text, np.uint8)[place]) == bytes(short)
+        passages = [{t[i:i + dc.REACH] for i in range(len(t) - dc.REACH + 1)} for t in (text, bytes(short))]
+        assert passages[0] == passages[1]
