@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 from sparkveil.functions import masks as M
 from sparkveil.operators import cards as CD
 from sparkveil.operators import views as V
+from sparkveil.operators.exposure import group_sizes
 from sparkveil.session import read_table
 
 PERSON_VALUE_COLUMNS = ("name", "email", "phone_number", "ssn", "card_number", "card_expiry",
@@ -134,6 +135,11 @@ def masked_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return out
 
 
+def masked_export_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which combinations of columns in the masked export still single people out."""
+    return group_sizes(masked_export(spark, data_dir), ["name", "phone_number", "date_of_birth", "country", "counter"])
+
+
 SUPPORT_CAPS = {"name": M.MASKED, "email": M.MASKED, "phone_number": M.PLAIN_TEXT,
                 "ssn": M.REDACTED, "card_number": M.REDACTED, "country": M.PLAIN_TEXT}
 

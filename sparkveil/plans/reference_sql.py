@@ -484,6 +484,21 @@ FROM (SELECT batch_id, upsert IS NOT NULL AS with_upsert, count(*) AS requests,
 """
 
 
+MASKED_EXPORT_RISK = f"""
+WITH shown AS (
+  SELECT country, counter, strftime(date_of_birth, '%m-%d') AS date_of_birth,
+         {_name('name')} AS name, {_last4('phone_number')} AS phone_number
+  FROM vault_persons),
+sets AS (
+  SELECT concat_ws(',', CASE WHEN grouping(counter) = 0 THEN 'counter' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+                   CASE WHEN grouping(date_of_birth) = 0 THEN 'date_of_birth' END, CASE WHEN grouping(name) = 0 THEN 'name' END,
+                   CASE WHEN grouping(phone_number) = 0 THEN 'phone_number' END) AS column_set, count(*) AS size
+  FROM shown GROUP BY CUBE (country, counter, date_of_birth, name, phone_number))
+SELECT column_set, count(*) AS groups, count(*) FILTER (size = 1) AS unique_records,
+       coalesce(sum(size) FILTER (size < 5), 0)::BIGINT AS exposed_records
+FROM sets WHERE column_set <> '' GROUP BY column_set
+"""
+
 REFERENCE_SQL = {
     "get_by_ids": GET_BY_IDS,
     "get_by_unique_values": GET_BY_UNIQUE_VALUES,
@@ -493,6 +508,7 @@ REFERENCE_SQL = {
     "redact_columns": REDACT_COLUMNS,
     "mask_columns": MASK_COLUMNS,
     "masked_export": MASKED_EXPORT,
+    "masked_export_risk": MASKED_EXPORT_RISK,
     "policy_view": POLICY_VIEW,
     "get_ordered_page": GET_ORDERED_PAGE,
     "sql_policy_query": SQL_POLICY_QUERY,
