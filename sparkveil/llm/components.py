@@ -10,20 +10,17 @@ from sparkveil.session import cut_lineage
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns ``id, component``: the smallest id reachable from each linked id.
 
-    ``links`` has the columns ``a, b``.  Each round points all neighbours of a
+    ``links``, a written table, has the columns ``a, b``.  Each round points all neighbours of a
     vertex at the smallest of them, first the larger and then the smaller ones,
     until every component is a star around its smallest id.  Ids without a link
     to another id don't appear.
     """
-    edges = cut_lineage(links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = _state(edges)
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _to_smallest(both, larger_only=True)
         edges = cut_lineage(_to_smallest(edges, larger_only=False).distinct(), "links")
-        previous, state = state, _state(edges)
-        if state == previous:
+        if _all_stars(edges):
             break
     ids = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return ids.union(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
@@ -40,6 +37,9 @@ def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
         smallest.select(F.col("hub").alias("a"), F.col("low").alias("b"))).where("a <> b")
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Changes whenever the edges do."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each id points at one smaller id, and that at none."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return counts.agg(F.count(F.when(F.col("up") + F.col("down") > 1, 1))).first()[0] == 0

@@ -261,9 +261,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = confirm(members.where("id <> pivot").select(
         F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct())
+    able = members
     while True:
         components = connected_components(links)
-        able = _open_members(members, components, texts, percent)
+        # More links only take shingles out of reach, so what was closed once stays closed.
+        able = _open_members(able.select(*members.columns), components, texts, percent)
         if able.isEmpty():
             break
         # The member that shares most of its set is compared with those of other components.
