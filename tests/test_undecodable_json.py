@@ -28,3 +28,8 @@ def folder(spark, tmp_path_factory):
 def test_routing(spark, folder):
     found = {r.file_id: (r.status, r.message) for r in file_jobs.route_files(spark, folder).collect()}
     assert found == {0: ("FAILED", "unreadable"), 1: ("FAILED", "unreadable"), 2: ("SUCCESS", None)}
+
+
+def test_json_report(spark, folder):
+    found = {r.file_id: (r.status, r.message) for r in file_jobs.json_file_report(spark, folder).collect()}
+    assert found == {0: ("FAILED", "unreadable"), 1: ("FAILED", "unreadable"), 2: ("SUCCESS", None)}
