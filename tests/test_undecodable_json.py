@@ -33,3 +33,8 @@ def test_routing(spark, folder):
 def test_json_report(spark, folder):
     found = {r.file_id: (r.status, r.message) for r in file_jobs.json_file_report(spark, folder).collect()}
     assert found == {0: ("FAILED", "unreadable"), 1: ("FAILED", "unreadable"), 2: ("SUCCESS", None)}
+
+
+def test_restored_tokens(spark, folder):
+    found = [tuple(r) for r in file_jobs.file_collection_reidentify(spark, folder).collect()]
+    assert found == [(2, 0, "to x@y.io, 123-45-6789", 1)]
