@@ -38,3 +38,8 @@ def test_json_report(spark, folder):
 def test_restored_tokens(spark, folder):
     found = [tuple(r) for r in file_jobs.file_collection_reidentify(spark, folder).collect()]
     assert found == [(2, 0, "to x@y.io, 123-45-6789", 1)]
+
+
+def test_collection(spark, folder):
+    found = {r.file_id: (r.status, r.output_name, r.entity_count) for r in file_jobs.file_collection_deidentify(spark, folder).collect()}
+    assert found == {0: ("FAILED", None, None), 1: ("FAILED", None, None), 2: ("SUCCESS", "processed-c.json", 1)}
