@@ -43,3 +43,8 @@ def test_restored_tokens(spark, folder):
 def test_collection(spark, folder):
     found = {r.file_id: (r.status, r.output_name, r.entity_count) for r in file_jobs.file_collection_deidentify(spark, folder).collect()}
     assert found == {0: ("FAILED", None, None), 1: ("FAILED", None, None), 2: ("SUCCESS", "processed-c.json", 1)}
+
+
+def test_run_status(spark, folder):
+    found = {r.run_id: (r.status, r.files, r.failed) for r in file_jobs.detect_run_status(spark, folder).collect()}
+    assert found == {"bad/2025-03-30": ("FAILED", 2, 2), "good/2025-03-30": ("SUCCESS", 1, 0)}
