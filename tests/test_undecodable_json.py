@@ -48,3 +48,8 @@ def test_collection(spark, folder):
 def test_run_status(spark, folder):
     found = {r.run_id: (r.status, r.files, r.failed) for r in file_jobs.detect_run_status(spark, folder).collect()}
     assert found == {"bad/2025-03-30": ("FAILED", 2, 2), "good/2025-03-30": ("SUCCESS", 1, 0)}
+
+
+def test_json_documents(spark, folder):
+    found = [tuple(r) for r in file_jobs.deidentify_json_files(spark, folder).collect()]
+    assert found == [(2, 0, '{"a": "to [EMAIL_ADDRESS], [SSN_t1]"}')]
