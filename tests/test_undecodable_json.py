@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from sparkveil.plans import file_jobs
+from sparkveil.plans import file_jobs, stream_jobs
 
 AT = datetime.datetime(2025, 3, 30, 12)
 
@@ -53,3 +53,8 @@ def test_run_status(spark, folder):
 def test_json_documents(spark, folder):
     found = [tuple(r) for r in file_jobs.deidentify_json_files(spark, folder).collect()]
     assert found == [(2, 0, '{"a": "to [EMAIL_ADDRESS], [SSN_t1]"}')]
+
+
+def test_file_stream(spark, folder):
+    found = {r.file_id: r.status for r in stream_jobs.deidentify_file_stream(spark, folder).collect()}
+    assert found == {0: "FAILED", 1: "FAILED", 2: "SUCCESS"}
