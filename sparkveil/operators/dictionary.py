@@ -85,8 +85,8 @@ def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
     """Every occurrence of every term, overlapping ones included.
 
     The term table is broadcast when its terms, each taken to be as long as
-    the longest, stay within ``MAX_BROADCAST_CHARS``; otherwise candidates and terms meet in a
-    shuffled equi-join.
+    the longest, stay within ``MAX_BROADCAST_CHARS``; otherwise the candidates shaped like some
+    term meet the terms in a shuffled equi-join.
     """
     spark = df.sparkSession
     t = prepare_terms(terms, run=run)
@@ -115,10 +115,12 @@ def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
             cols.append(F.slice(F.col("_gaps"), j + 1, F.greatest(n - k + 1, F.lit(0))).alias(f"g{j}"))
             cols.append(F.slice(F.col("_runs"), j + 1, F.greatest(n - k + 1, F.lit(0))).alias(f"r{j}"))
 
-        parts.append(F.transform(F.arrays_zip(*cols), _candidate_builder(k)))
+        parts.append(F.transform(F.arrays_zip(*cols), _candidate_builder(k, with_gaps=not small)))
     cand = F.filter(F.concat(*parts), lambda c: F.length(c["value"]) <= max_len)
     exploded = (base.withColumn("_starts", starts)
                 .select(key_col, F.inline(cand)))
+    if not small:
+        exploded = _shaped_like_terms(exploded, t, run)
     right = t.select(F.col("term").alias("value"), "entity_type")
     hits = (exploded.join(F.broadcast(right) if small else right, "value", "inner")
             .select(key_col, F.upper("entity_type").alias(label_col), "value",
@@ -127,14 +129,29 @@ def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
     return hits
 
 
-def _candidate_builder(k: int):
-    """Element function joining runs 0..k-1 and the gaps between them."""
+def _shaped_like_terms(candidates: DataFrame, terms: DataFrame, run: str) -> DataFrame:
+    """The candidates as long as some term that has the same gaps between its runs.
+
+    Only these can equal a term.  Terms have few shapes, which are broadcast
+    (if they fit), so most candidates are gone before the shuffle.
+    """
+    shapes = terms.select(F.length("term").alias("_size"), F.regexp_replace("term", run, "").alias("gaps")).distinct()
+    stats = shapes.agg(F.count("*").alias("n"), F.max(F.length("gaps")).alias("len")).first()
+    if stats["n"] * (stats["len"] + 1) <= MAX_BROADCAST_CHARS:
+        candidates = candidates.withColumn("_size", F.length("value")).join(F.broadcast(shapes), ["_size", "gaps"], "left_semi")
+    return candidates
+
+
+def _candidate_builder(k: int, with_gaps: bool = False):
+    """Element function joining runs 0..k-1 and the gaps between them; ``with_gaps``
+    adds the gaps alone, joined."""
     def build(x):
         pieces = [x["r0"]]
         for j in range(1, k):
             pieces += [x[f"g{j}"], x[f"r{j}"]]
         value = pieces[0] if k == 1 else F.concat(*pieces)
-        return F.struct(value.alias("value"), x["s"].alias("start_index"))
+        gaps = [F.concat(F.lit(""), *pieces[1::2]).alias("gaps")] if with_gaps else []
+        return F.struct(value.alias("value"), x["s"].alias("start_index"), *gaps)
     return build
 
 

@@ -128,3 +128,19 @@ def test_call_numbering_does_not_depend_on_bucket_size(spark, sf001):
     seg = _segments(spark, sf001)
     base = sorted(tuple(r) for r in TR.redact_calls(seg).collect())
     assert sorted(tuple(r) for r in TR.redact_calls(seg, segment_bucket=2).collect()) == base
+
+
+def test_many_terms_meet_only_candidates_of_their_shape(spark, monkeypatch):
+    # Made up for the test: addresses of invented people.
+    terms = spark.createDataFrame([(f"user{i}@mail.test", "email_address") for i in range(10, 60)] + [("ab", "name")], "term string, entity_type string")
+    notes = spark.createDataFrame([(1, "write to user11@mail.test, user99@mail.test or ab"), (2, "user12@mail-test ab. user13@mail.test"), (3, None)],
+                                  "id long, text string")
+    few = sorted(map(tuple, D.term_hits(notes, "id", "text", terms).collect()))
+    joined = []
+    shaped = D._shaped_like_terms
+    monkeypatch.setattr(D, "_shaped_like_terms", lambda *args: joined.append(shaped(*args)) or joined[-1])
+    monkeypatch.setattr(D, "MAX_BROADCAST_CHARS", 100)
+    assert sorted(map(tuple, D.term_hits(notes, "id", "text", terms).collect())) == few
+    assert [h[2] for h in few] == ["user11@mail.test", "ab", "user13@mail.test", "ab"]
+    # "to" and "or" are as long as "ab"; no other candidate reaches the join.
+    assert sorted(r.value for r in joined[0].collect()) == ["ab", "ab", "or", "to", "user11@mail.test", "user13@mail.test", "user99@mail.test"]
