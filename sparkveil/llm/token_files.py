@@ -31,8 +31,10 @@ BLOCK_IDS = 1 << 19
 MIN_COUNT = 8
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
+#: Words of letters that the tokenizer gets as one text.
+JOINED_WORDS = 200
 #: Bytes of text encoded at once.
-ENCODE_BYTES = 1 << 22
+ENCODE_BYTES = 1 << 21
 FILE_SCHEMA = ("part int, block int, doc_ids array<long>, n_ids array<int>, symbol_ends array<int>, "
                "first_symbol int, rules binary, rule_lengths binary, symbols binary, symbol_bytes int")
 
@@ -58,8 +60,37 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.folds = '"Lowercase"' in definition
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known = _remembered.setdefault(zlib.crc32(definition.encode()), {})
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words.
+
+        Words of letters go to the tokenizer many at a time, as one call for each
+        takes longer than its work.  Each has at least one token that ends a word,
+        so if there are as many of these as words, they part the words' ids.
+        """
+        single = [w for w in words if not w.isalpha()]
+        letters = [w for w in words if w.isalpha()]
+        groups = [letters[i:i + JOINED_WORDS] for i in range(0, len(letters), JOINED_WORDS)]
+        if not self.ends_word.any():
+            single, groups = words, []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(group):
+                raw, start = ids.tobytes(), 0
+                for word, end in zip(group, (4 * ends).tolist()):
+                    self.known[word] = raw[start:end]
+                    start = end
+            else:
+                single += group
+        for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of ids of each text."""
         texts = texts.cast(pa.large_string()).fill_null("")
@@ -72,12 +103,13 @@ class WordEncoder:
         distinct = _joined(coded.dictionary).decode().split(" ") if len(coded.dictionary) else []
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for start in range(0, len(new), 20_000):
-            part = new[start:start + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
-        ids = [self.known[w] for w in distinct]
+        ids = list(map(self.known.get, distinct))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        for start in range(0, len(missing), 20_000):
+            part = missing[start:start + 20_000]
+            self._learn([distinct[i] for i in part])
+            for i in part:
+                ids[i] = self.known[distinct[i]]
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         place = coded.indices.to_numpy()
@@ -93,14 +125,17 @@ def compress(ids: np.ndarray, end_id: int, first_symbol: int) -> tuple[np.ndarra
     x, rules = ids.astype(np.uint32), []
     room = 65536 - first_symbol if first_symbol < 65536 else 1 << 20
     while len(x) > 1 and len(rules) < room:
-        bucket = (x[:-1] * np.uint32(0x9E3779B1) ^ x[1:] * np.uint32(0xC2B2AE3D)) >> np.uint32(14)
-        bucket[(x[:-1] == end_id) | (x[1:] == end_id)] = 1 << 18
+        # As numpy's own index type, or each use below would convert them.
+        bucket = ((x[:-1] * np.uint32(0x9E3779B1) ^ x[1:] * np.uint32(0xC2B2AE3D)) >> np.uint32(14)).astype(np.intp)
+        ends = np.flatnonzero(x == end_id)
+        bucket[ends[ends < len(bucket)]] = 1 << 18
+        bucket[ends[ends > 0] - 1] = 1 << 18
         counts = np.bincount(bucket, minlength=(1 << 18) + 1)[:-1]
         # Pairs at least a quarter as frequent as the most frequent are replaced together;
         # if the fullest buckets hold only rare pairs, all others are looked at too.
         for least in (max(MIN_COUNT, counts.max() // 4), MIN_COUNT):
             busy = np.append(counts >= least, False)
-            at = np.flatnonzero(busy[bucket])
+            at = np.flatnonzero(busy.take(bucket))
             pairs, which, often = np.unique(x[at].astype(np.uint64) << np.uint64(32) | x[at + 1], return_inverse=True, return_counts=True)
             chosen = np.flatnonzero(often >= MIN_COUNT)
             if len(chosen):
@@ -134,6 +169,18 @@ def rule_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
     """Ids that a stretch of symbols stands for."""
+    if len(symbols) <= len(rules):
+        return _expand_in_turn(symbols, rules, first_symbol)
+    # Each rule is expanded once and then copied to all its places.
+    length = np.concatenate([np.ones(first_symbol, np.int64), rule_lengths(rules, first_symbol)])
+    flat = np.concatenate([np.arange(first_symbol, dtype=np.uint32), _expand_in_turn(np.arange(first_symbol, len(length)), rules, first_symbol)])
+    size = length[symbols]
+    shift = (np.cumsum(length) - length)[symbols] - (np.cumsum(size) - size)
+    return flat[np.repeat(shift, size) + np.arange(size.sum())]
+
+
+def _expand_in_turn(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
+    """Replace symbols by their pairs until only ids are left."""
     x = symbols.astype(np.uint32)
     while (ruled := x >= first_symbol).any():
         place = np.cumsum(1 + ruled) - 1 - ruled

@@ -34,6 +34,29 @@ def test_words_of_a_part_of_an_array():
     assert ids.tolist() == sum(expected, []) and sizes.tolist() == list(map(len, expected))
 
 
+def test_words_of_letters_are_encoded_together(monkeypatch):
+    file = tf.default_tokenizer("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as f:
+        encoder = tf.WordEncoder(f.read())
+    encoder.known = {}
+    asked = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    monkeypatch.setattr(tf, "JOINED_WORDS", 50)
+    # Lower-casing the dotted capital I gives two parts, so its group is encoded word by word.
+    words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"] + ["\u0130zmir", "x1", "don't", "\u3000", "stra\u00dfe", "\u4e09\u56db"]
+    ids, sizes = encoder.encode(pa.array(words))
+    expected = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert ids.tolist() == sum(expected, []) and sizes.tolist() == list(map(len, expected))
+    assert len(asked) == 3 + 1 + 3 + 3
+
+
 def test_file_round_trip(spark, tmp_out, monkeypatch):
     monkeypatch.setattr(tf, "BLOCK_IDS", 900)
     rows = documents() + [(800, "It's <|endoftext|> we'll é  x y, İ ΑΣ ok", None, None, 0)]
