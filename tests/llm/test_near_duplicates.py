@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from sparkveil.llm import near_duplicates as operator
 from sparkveil.llm.components import connected_components
 from sparkveil.llm.near_duplicates import near_duplicates
 from tests.llm.texts import SCHEMA, documents
@@ -33,6 +34,20 @@ def test_classes_equal_those_of_all_pairs(spark, percent):
     assert {r[0]: tuple(r)[1:] for r in found} == expected(rows, percent)
 
 
+def test_rows_of_band_keys_hold_no_lists(spark, monkeypatch):
+    written = {}
+
+    def cut_lineage(df, name):
+        written[name] = df.dtypes
+        return original(df, name)
+
+    original = operator.cut_lineage
+    monkeypatch.setattr(operator, "cut_lineage", cut_lineage)
+    near_duplicates(spark.createDataFrame(documents(), SCHEMA))
+    assert dict(written["bands"])["key"] == "bigint"
+    assert [name for name, kind in written["bands"] if kind.startswith("array")] == []
+
+
 def test_empty_table_and_clashing_columns(spark):
     rows = [(1, "a b c d e f", 5, 6), (2, "a b c d e f", 7, 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id long, component_id long")
