@@ -31,7 +31,7 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_files.write_token_file(read_table(spark, data_dir, "documents"), path,
                                  token_files.default_tokenizer("word_bpe_49k.json"), end_id=2)
-    return token_files.id_digests(token_files.read_token_file(spark.read.parquet(path)))
+    return token_files.read_digests(spark.read.parquet(path))
 
 
 def _part(buckets: int) -> Column:

@@ -15,7 +15,8 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ ENCODE_BYTES = 1 << 21
 FILE_SCHEMA = ("part int, block int, doc_ids array<long>, n_ids array<int>, symbol_ends array<int>, "
                "first_symbol int, rules binary, rule_lengths binary, symbols binary, symbol_bytes int")
 
-_remembered: dict[int, dict[str, bytes]] = {}
+DIGEST_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 def _joined(words: pa.Array) -> bytes:
@@ -64,15 +65,16 @@ class WordEncoder:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.known = _remembered.setdefault(zlib.crc32(definition.encode()), {})
+        self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words.
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Find and remember the ids of new words.
 
         Words of letters go to the tokenizer many at a time, as one call for each
         takes longer than its work.  Each has at least one token that ends a word,
         so if there are as many of these as words, they part the words' ids.
         """
+        learnt = {}
         single = [w for w in words if not w.isalpha()]
         letters = [w for w in words if w.isalpha()]
         groups = [letters[i:i + JOINED_WORDS] for i in range(0, len(letters), JOINED_WORDS)]
@@ -84,19 +86,22 @@ class WordEncoder:
             if len(ends) == len(group):
                 raw, start = ids.tobytes(), 0
                 for word, end in zip(group, (4 * ends).tolist()):
-                    self.known[word] = raw[start:end]
+                    learnt[word] = raw[start:end]
                     start = end
             else:
                 single += group
         for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+            learnt[word] = array("I", found.ids).tobytes()
+        self.known.update(learnt)
+        return learnt
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of ids of each text."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if self.folds:
             # Lower-casing comes second, as pyarrow's ascii_lower misreads arrays cut from a longer one.
-            texts = pc.ascii_lower(pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2"))
+            # Apostrophes stay, as they can begin a token such as 's.
+            texts = pc.ascii_lower(pc.replace_substring_regex(texts, r"(\pL)([!-&(-/:-@\[-`{-~])", r"\1 \2"))
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         # One long string, split again, is much faster than a Python string from each Arrow value.
@@ -107,9 +112,9 @@ class WordEncoder:
         missing = [i for i, found in enumerate(ids) if found is None]
         for start in range(0, len(missing), 20_000):
             part = missing[start:start + 20_000]
-            self._learn([distinct[i] for i in part])
+            learnt = self._learn([distinct[i] for i in part])
             for i in part:
-                ids[i] = self.known[distinct[i]]
+                ids[i] = learnt[distinct[i]]
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         place = coded.indices.to_numpy()
@@ -120,28 +125,44 @@ class WordEncoder:
         return out, np.diff(bounds)
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> WordEncoder:
+    """The encoder that all tasks of a worker share, with the words it remembers."""
+    return WordEncoder(definition)
+
+
 def compress(ids: np.ndarray, end_id: int, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols; rule k defines ``first_symbol + k``) and the shortened sequence."""
     x, rules = ids.astype(np.uint32), []
     room = 65536 - first_symbol if first_symbol < 65536 else 1 << 20
+    fresh = 0
     while len(x) > 1 and len(rules) < room:
+        # Once all frequent pairs have been replaced, only pairs with a newer symbol can be frequent.
+        if fresh:
+            new = x >= fresh
+            place = np.flatnonzero(new[:-1] | new[1:])
+            left, right = x[place], x[place + 1]
+        else:
+            left, right = x[:-1], x[1:]
         # As numpy's own index type, or each use below would convert them.
-        bucket = ((x[:-1] * np.uint32(0x9E3779B1) ^ x[1:] * np.uint32(0xC2B2AE3D)) >> np.uint32(14)).astype(np.intp)
-        ends = np.flatnonzero(x == end_id)
-        bucket[ends[ends < len(bucket)]] = 1 << 18
-        bucket[ends[ends > 0] - 1] = 1 << 18
-        counts = np.bincount(bucket, minlength=(1 << 18) + 1)[:-1]
+        bucket = ((left * np.uint32(0x9E3779B1) ^ right * np.uint32(0xC2B2AE3D)) >> np.uint32(14)).astype(np.intp)
+        bucket[(left == end_id) | (right == end_id)] = 1 << 18
+        counts = np.bincount(bucket, minlength=(1 << 18) + 1)
+        counts[-1] = 0
         # Pairs at least a quarter as frequent as the most frequent are replaced together;
         # if the fullest buckets hold only rare pairs, all others are looked at too.
         for least in (max(MIN_COUNT, counts.max() // 4), MIN_COUNT):
-            busy = np.append(counts >= least, False)
-            at = np.flatnonzero(busy.take(bucket))
-            pairs, which, often = np.unique(x[at].astype(np.uint64) << np.uint64(32) | x[at + 1], return_inverse=True, return_counts=True)
+            at = np.flatnonzero((counts >= least).take(bucket))
+            pairs, which, often = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
             chosen = np.flatnonzero(often >= MIN_COUNT)
             if len(chosen):
                 break
         else:
             break
+        if fresh:
+            at = place[at]
+        if least == MIN_COUNT:
+            fresh = first_symbol + len(rules)
         chosen = np.sort(chosen[np.argsort(-often[chosen], kind="stable")][:room - len(rules)])
         number = np.full(len(pairs), -1)
         number[chosen] = np.arange(len(chosen))
@@ -218,7 +239,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
                               ("symbols", pa.binary()), ("symbol_bytes", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = _worker_encoder(definition)
         keys, sizes, ids, held, part, number = [], [], [], 0, 0, 0
         for batch in batches:
             for start, end, _, _ in tb.slices(batch.column(1), ENCODE_BYTES):
@@ -241,6 +262,15 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
 
 def read_token_file(blocks: DataFrame) -> DataFrame:
     """Decode a token file: key, place of the first id in the whole corpus, and ids."""
+    return _decode(blocks, lambda batch: batch, "doc_id long, start long, ids array<int>")
+
+
+def read_digests(blocks: DataFrame) -> DataFrame:
+    """Decode a token file and digest each document's ids in the same step, as :func:`id_digests` does."""
+    return _decode(blocks, _digest, DIGEST_SCHEMA)
+
+
+def _decode(blocks: DataFrame, finish: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     size = F.aggregate("n_ids", F.lit(0).cast("long"), lambda a, n: a + n)
     sizes = blocks.select("part", "block", size.alias("size"))
     parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))
@@ -251,23 +281,21 @@ def read_token_file(blocks: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2)
-                symbols = np.frombuffer(row["symbols"], f"<u{row['symbol_bytes']}")
-                ids = expand(symbols, rules, row["first_symbol"])
-                ends = np.cumsum(row["n_ids"])
+            for i in range(batch.num_rows):
+                doc_ids, n_ids = batch.column(0)[i].values, batch.column(1)[i].values.to_numpy()
+                first_symbol, width, start = (batch.column(k)[i].as_py() for k in (2, 5, 6))
+                rules = np.frombuffer(batch.column(3)[i].as_buffer(), np.uint32).reshape(-1, 2)
+                ids = expand(np.frombuffer(batch.column(4)[i].as_buffer(), f"<u{width}"), rules, first_symbol).view(np.int32)
+                ends = np.cumsum(n_ids, dtype=np.int64)
                 for at in range(0, len(ends), 1000):
                     last = ends[at:at + 1000]
-                    first = last - row["n_ids"][at:at + 1000]
-                    lists = pa.ListArray.from_arrays(pa.array(np.append(first, last[-1]) - first[0], pa.int32()),
-                                                     pa.array(ids[first[0]:last[-1]].astype(np.int32)))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(row["doc_ids"][at:at + 1000], pa.int64()), pa.array(first + row["start"], pa.int64()), lists],
-                        names=["doc_id", "start", "ids"])
+                    first = last - n_ids[at:at + 1000]
+                    lists = pa.ListArray.from_arrays(pa.array(np.append(first, last[-1]) - first[0], pa.int32()), pa.array(ids[first[0]:last[-1]]))
+                    yield finish(pa.RecordBatch.from_arrays([doc_ids[at:at + 1000], pa.array(first + start), lists], names=["doc_id", "start", "ids"]))
 
     return blocks.join(starts, (F.col("part") == F.col("in_part")) & (F.col("block") == F.col("in_block"))) \
         .select("doc_ids", "n_ids", "first_symbol", "rules", "symbols", "symbol_bytes", "start") \
-        .mapInArrow(run, "doc_id long, start long, ids array<int>")
+        .mapInArrow(run, schema)
 
 
 def read_document(blocks: DataFrame, doc_id: int) -> list[int]:
@@ -282,18 +310,17 @@ def read_document(blocks: DataFrame, doc_id: int) -> list[int]:
     return expand(symbols, np.frombuffer(found["rules"], np.uint32).reshape(-1, 2), found["first_symbol"]).tolist()
 
 
-def id_digests(decoded: DataFrame) -> DataFrame:
-    """Number and CRC-32 (over little-endian 32-bit ids) of each document's ids."""
+def _digest(batch: pa.RecordBatch) -> pa.RecordBatch:
+    lists = batch.column(2)
+    ids, ends = lists.values.to_numpy().astype("<u4", copy=False), np.asarray(lists.offsets)
+    crc = [zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])]
+    return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.diff(ends), pa.int64()), pa.array(crc, pa.int64())],
+                                      names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(2)
-            ids, ends = lists.values.to_numpy().astype("<u4"), np.asarray(lists.offsets)
-            crc = [zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.diff(ends), pa.int64()),
-                                              pa.array(crc, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return decoded.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+def id_digests(decoded: DataFrame) -> DataFrame:
+    """Number and CRC-32 (over little-endian 32-bit ids) of each document's ids."""
+    return decoded.mapInArrow(lambda batches: map(_digest, batches), DIGEST_SCHEMA)
 
 
 def default_tokenizer(name: str) -> str:

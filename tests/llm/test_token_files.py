@@ -57,6 +57,26 @@ def test_words_of_letters_are_encoded_together(monkeypatch):
     assert len(asked) == 3 + 1 + 3 + 3
 
 
+def test_words_before_punctuation_are_encoded_once():
+    file = tf.default_tokenizer("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as f:
+        encoder = tf.WordEncoder(f.read())
+    texts = ["river river!! river&&& river) [river] river's river_ River...", "\u00e9t\u00e9~ e\u0301t\u00e9- o'clock x='s don't! a\u0338=\u0338 {b}"]
+    ids, sizes = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(expected, []) and sizes.tolist() == list(map(len, expected))
+    assert {w for w in encoder.known if "river" in w} == {"river", "[river", "river's"}
+
+
+def test_tasks_of_a_worker_share_the_encoder():
+    definitions = []
+    for _ in range(2):
+        with open(tf.default_tokenizer("word_bpe_49k.json"), encoding="utf-8") as f:
+            definitions.append(f.read())
+    assert tf._worker_encoder(definitions[0]) is tf._worker_encoder(definitions[1])
+
+
 def test_file_round_trip(spark, tmp_out, monkeypatch):
     monkeypatch.setattr(tf, "BLOCK_IDS", 900)
     rows = documents() + [(800, "It's <|endoftext|> we'll é  x y, İ ΑΣ ok", None, None, 0)]
@@ -67,6 +87,7 @@ def test_file_round_trip(spark, tmp_out, monkeypatch):
     blocks = spark.read.parquet(f"{tmp_out}/t")
     found = {r["doc_id"]: r for r in tf.read_token_file(blocks).collect()}
     digests = {r["doc_id"]: r for r in tf.id_digests(tf.read_token_file(blocks)).collect()}
+    assert {r["doc_id"]: r for r in tf.read_digests(blocks).collect()} == digests
     start = 0
     for doc_id, text, *_ in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
