@@ -118,5 +118,15 @@ def test_long_lines_may_differ_in_more_words(spark):
 def test_words_of_scripts_without_blanks():
     # Made-up characters in a row, each of which counts as a word.
     line = "".join(chr(0x4E00 + 7 * i) for i in range(40))
-    others = [line[:5] + "一一" + line[7:30] + line[32:], "一一一一一" + line[5:], line, ""]
+    others = [line[:5] + "丁丁" + line[7:30] + line[31:], "丁丁丁丁丁" + line[5:], line, ""]
     assert line_words.within_words([line.encode()] * 4, [o.encode() for o in others]).tolist() == [True, False, True, False]
+
+
+def test_lines_of_many_words_may_lack_two_blanks(spark):
+    rng = random.Random(6)
+    lines = [[f"word{rng.randrange(10**6)}" for _ in range(size)] for size in range(10, 30)]
+    # Two blanks less change four words, more than a tenth.
+    joined = [" ".join(line[:3]) + " ".join(line[3:7]) + " ".join(line[7:]) for line in lines]
+    rows = [(i, text, None, None, 0) for i, text in enumerate([" ".join(line) for line in lines] + joined)]
+    found = ld.repeated_lines(spark.createDataFrame(rows, SCHEMA), edits=2).collect()
+    assert {tuple(r) for r in found} == {(i + len(lines), 0, i) for i in range(len(lines))}
