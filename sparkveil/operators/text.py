detect_entities: search each text once, not again in a filter

Symptom: detect_entities spent 7,637 task seconds per GB of notes, nearly all of it JVM CPU time (7,563) in one stage.
Evidence: the plan had a filter on the size of the span array below the generator; Spark had inferred it and pushed it down to the scan, with the whole detection expression in it, in which regexp_replace stood 40 times.
Fix: detect() unpacks the spans with inline_outer and drops the empty rows afterwards, so Spark infers no filter; rows for blank texts stay.
Effect: at 1 GB of input CPU 1388 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 141 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7393 -> 606 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 498 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1394 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 146 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -186,9 +186,12 @@ def detect(df: DataFrame, key_col: str, text_col: str, types=E.DEFAULT_TYPES) ->
                                  F.lit(None).cast("string").alias("value"),
                                  F.lit(None).cast("int").alias("start_index"),
                                  F.lit(None).cast("int").alias("end_index")))
+    # Before an inner generator, Spark filters out empty arrays, and to do so it
+    # would search every text once more; the outer one only adds an empty row.
     return (df.select(key_col, F.when(blank, blank_row).otherwise(spans).alias("s"),
                       F.when(blank, F.lit("blank text")).alias("error"))
-            .select(key_col, F.inline(F.col("s")), "error"))
+            .select(key_col, F.inline_outer(F.col("s")), "error")
+            .filter(F.col("entity").isNotNull() | F.col("error").isNotNull()))
 
 
 def find_spans(df: DataFrame, key_col: str, text_col: str, types=E.DEFAULT_TYPES) -> DataFrame:

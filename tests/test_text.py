@@ -52,6 +52,16 @@ def test_golden_offsets(spark):
     assert [(s.processed_start, s.processed_end) for s in d.spans] == [(10, 15), (31, 44)]
 
 
+def test_rows_of_blank_spanless_and_repeated_texts(spark):
+    # Made up for the test: a number of an invented person.
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "no number 12"), (5, "123-45-6789"), (5, "123-45-6789"), (None, "123-45-6789"), (None, None)]
+    df = spark.createDataFrame(rows, "k long, text string")
+    blank, ssn = (None, None, None, None, "blank text"), ("SSN", "123-45-6789", 0, 11, None)
+    want = [(1, *blank), (2, *blank), (3, *blank), (5, *ssn), (5, *ssn), (None, *ssn), (None, *blank)]
+    assert sorted(map(str, map(tuple, T.detect(df, "k", "text").collect()))) == sorted(map(str, want))
+    assert sorted(map(str, map(tuple, T.find_spans(df, "k", "text").collect()))) == sorted(str(w[:-1]) for w in want if w[1])
+
+
 def test_detection_matches_brute_force(notes_and_docs):
     rows = T.detect(notes_and_docs, "k", "text").filter(F.col("entity").isNotNull()).collect()
     got = sorted((r.k, r.entity, r.value, r.start_index, r.end_index) for r in rows)
