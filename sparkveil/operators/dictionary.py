planted_entity_recall: build only candidates that some term could equal

Symptom: planted_entity_recall spent 4,108 task seconds per GB, 3,848 of them JVM CPU time, mostly in two stages: detection and the search for known values.
Evidence: for every word of a text, the search built a string for each number of words up to the longest term's: over 12 million strings from 30,000 notes, which were then filtered by a regular expression and joined. Few could match, as terms of that many words had other lengths or no spaces.
Fix: term_hits() now takes the lengths of the terms for each number of words, with and without spaces, and builds strings only where the text fits them. This leaves 180,000 candidates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1870 -> 524 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 127 -> 15 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 10459 -> 1831 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 511 -> 52 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 1 GB of input CPU 1947 -> 510 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 140 -> 14 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -14,8 +14,10 @@ resolve overlaps.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkveil.functions.entities import every_start
@@ -90,9 +92,9 @@ def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
     """
     spark = df.sparkSession
     t = prepare_terms(terms, run=run)
-    stats = t.agg(F.count("*").alias("n"), F.max("runs").alias("k"),
-                  F.max(F.length("term")).alias("len")).first()
-    n_terms, max_runs, max_len = stats["n"], stats["k"] or 0, stats["len"] or 0
+    kinds = (t.groupBy("runs", F.contains("term", F.lit(" ")).alias("spaced"))
+             .agg(F.count("*").alias("n"), F.min(F.length("term")).alias("shortest"), F.max(F.length("term")).alias("longest")).collect())
+    n_terms, max_len = sum(kind["n"] for kind in kinds), max((kind["longest"] for kind in kinds), default=0)
     if n_terms == 0:
         return spark.createDataFrame([], f"{key_col} {dict(df.dtypes)[key_col]}, {label_col} string, "
                                          "value string, start_index int, end_index int")
@@ -104,19 +106,7 @@ def term_hits(df: DataFrame, key_col: str, text_col: str, terms: DataFrame,
             .filter(text.isNotNull())
             .select(key_col, runs.alias("_runs"), gaps.alias("_gaps")))
     starts = item_starts(F.col("_gaps"), F.col("_runs"))
-    # candidate (i, k) = r_i g_{i+1} r_{i+1} ... r_{i+k-1}, built for each k from
-    # shifted slices of the run and gap arrays in one pass (no per-candidate slicing)
-    n = F.size(F.col("_runs"))
-    parts = []
-    for k in range(1, max_runs + 1):
-        cols = [F.slice(F.col("_runs"), 1, F.greatest(n - k + 1, F.lit(0))).alias("r0"),
-                F.slice(F.col("_starts"), 1, F.greatest(n - k + 1, F.lit(0))).alias("s")]
-        for j in range(1, k):
-            cols.append(F.slice(F.col("_gaps"), j + 1, F.greatest(n - k + 1, F.lit(0))).alias(f"g{j}"))
-            cols.append(F.slice(F.col("_runs"), j + 1, F.greatest(n - k + 1, F.lit(0))).alias(f"r{j}"))
-
-        parts.append(F.transform(F.arrays_zip(*cols), _candidate_builder(k, with_gaps=not small)))
-    cand = F.filter(F.concat(*parts), lambda c: F.length(c["value"]) <= max_len)
+    cand = F.concat(*[_candidates(kind, with_gaps=not small) for kind in kinds])
     exploded = (base.withColumn("_starts", starts)
                 .select(key_col, F.inline(cand)))
     if not small:
@@ -142,16 +132,35 @@ def _shaped_like_terms(candidates: DataFrame, terms: DataFrame, run: str) -> Dat
     return candidates
 
 
+def _candidates(kind: Row, with_gaps: bool) -> Column:
+    """Every candidate that a term of ``kind`` could equal.
+
+    Such terms have k runs and either all hold a space or none does.  Of the
+    places where k runs begin, only those where the text fits this and the
+    terms' lengths are made into strings.
+    """
+    k = kind["runs"]
+
+    def fits(i):
+        last = i + (k - 1)
+        spaces = [F.contains(F.get("_gaps", i + j), F.lit(" ")) for j in range(1, k)]
+        size = F.get("_starts", last) + F.length(F.get("_runs", last)) - F.get("_starts", i)
+        return (reduce(or_, spaces, F.lit(False)) == kind["spaced"]) & size.between(kind["shortest"], kind["longest"])
+
+    places = F.slice(F.sequence(F.lit(0), F.size("_runs")), 1, F.greatest(F.size("_runs") - (k - 1), F.lit(0)))
+    return F.transform(F.filter(places, fits), _candidate_builder(k, with_gaps))
+
+
 def _candidate_builder(k: int, with_gaps: bool = False):
-    """Element function joining runs 0..k-1 and the gaps between them; ``with_gaps``
-    adds the gaps alone, joined."""
-    def build(x):
-        pieces = [x["r0"]]
+    """Element function joining the k runs from the i-th on and the gaps between
+    them; ``with_gaps`` adds the gaps alone, joined."""
+    def build(i):
+        pieces = [F.get("_runs", i)]
         for j in range(1, k):
-            pieces += [x[f"g{j}"], x[f"r{j}"]]
+            pieces += [F.get("_gaps", i + j), F.get("_runs", i + j)]
         value = pieces[0] if k == 1 else F.concat(*pieces)
         gaps = [F.concat(F.lit(""), *pieces[1::2]).alias("gaps")] if with_gaps else []
-        return F.struct(value.alias("value"), x["s"].alias("start_index"), *gaps)
+        return F.struct(value.alias("value"), F.get("_starts", i).alias("start_index"), *gaps)
     return build
 
 

@@ -144,3 +144,21 @@ def test_many_terms_meet_only_candidates_of_their_shape(spark, monkeypatch):
     assert [h[2] for h in few] == ["user11@mail.test", "ab", "user13@mail.test", "ab"]
     # "to" and "or" are as long as "ab"; no other candidate reaches the join.
     assert sorted(r.value for r in joined[0].collect()) == ["ab", "ab", "or", "to", "user11@mail.test", "user13@mail.test", "user99@mail.test"]
+
+
+def test_only_texts_that_fit_some_term_become_candidates(spark, monkeypatch):
+    # Made up for the test: a card number and addresses of invented people.
+    card = "4111 1111 1111 1111"
+    terms = spark.createDataFrame([(card, "credit_card"), ("4111111111111111", "credit_card"), ("ann@mail.test", "email_address"), ("ann.lee@mail.test", "email_address"),
+                                   (None, "ssn"), ("", "ssn")], "term string, entity_type string")
+    text = f"one two six ten, write to ann.lee@mail.test or pay {card} now"
+    notes = spark.createDataFrame([(1, text), (1, text), (None, "ann@mail.test"), (2, None), (3, ""), (4, "ann"), (5, "one more time then")], "id long, text string")
+    built = []
+    shaped = D._shaped_like_terms
+    monkeypatch.setattr(D, "_shaped_like_terms", lambda *args: built.append(args[0]) or shaped(*args))
+    monkeypatch.setattr(D, "MAX_BROADCAST_CHARS", 40)
+    email, number = text.index("ann"), text.index(card)
+    want = 2 * [(1, "EMAIL_ADDRESS", "ann.lee@mail.test", email, email + 17), (1, "CREDIT_CARD", card, number, number + 19)] + [(None, "EMAIL_ADDRESS", "ann@mail.test", 0, 13)]
+    assert sorted(map(str, map(tuple, D.term_hits(notes, "id", "text", terms).collect()))) == sorted(map(str, want))
+    # "lee@mail.test" is as long as "ann@mail.test"; no run of words is built unless it is as long as the spaced card number.
+    assert {r.value for r in built[0].collect()} == {card, "ann.lee@mail.test", "lee@mail.test", "ann@mail.test"}
